@@ -29,4 +29,6 @@ def _hex_to_decimal_text(hex_digits: pd.Series) -> pd.Series:
 
 def hex_to_decimal_text(h: Column) -> Column:
     """Unsigned hex (with or without ``0x``) as an exact decimal string."""
+    from blockframe.session import ship_package
+    ship_package()
     return _hex_to_decimal_text(h)

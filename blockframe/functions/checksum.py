@@ -103,6 +103,8 @@ def _checksum(addresses: pd.Series) -> pd.Series:
 
 def to_checksum(address: Column) -> Column:
     """EIP-55 checksum case of an address column."""
+    from blockframe.session import ship_package
+    ship_package()
     return _checksum(address)
 
 

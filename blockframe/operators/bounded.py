@@ -1,0 +1,16 @@
+"""Broadcast only what has a proven size bound."""
+
+from __future__ import annotations
+
+import pyspark.sql.functions as F
+from pyspark.sql import DataFrame
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count runs on the small side only.  Beyond the bound the plain
+    DataFrame goes back to the planner, which shuffles instead.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

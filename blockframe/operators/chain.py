@@ -33,11 +33,13 @@ def one_block_per_height(blocks: DataFrame, columns: list) -> DataFrame:
     return best.select("number", "_b.*")
 
 
-def block_metrics(blocks: DataFrame) -> DataFrame:
+def block_metrics(blocks: DataFrame, keep_hash: bool = False) -> DataFrame:
     """One fee and volume row per distinct height.
 
     ``total_fee`` (gwei) and ``fee_per_gas`` (wei) price each transaction at
     its gas limit, as the chain reports it; a null gas price counts as zero.
+    With ``keep_hash`` the chosen block's hash is kept, so later merges can
+    apply the same largest-hash rule.
     """
     txs = F.col("transactions")
     wei = F.aggregate(txs, F.lit(0).cast("decimal(38,0)"),
@@ -61,6 +63,7 @@ def block_metrics(blocks: DataFrame) -> DataFrame:
         F.expr("_wei div 1000000000").cast("bigint").alias("total_fee"),
         F.col("gas_used"),
         F.expr("_wei div greatest(coalesce(gas_used, 0), 1)").cast("bigint").alias("fee_per_gas"),
+        *([F.col("_hash").alias("hash")] if keep_hash else []),
     )
 
 

@@ -43,3 +43,43 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     return os.path.join(work_dir(spark), "blockframe", job, uuid.uuid4().hex)
+
+
+_SHIPPED_KEY = "blockframe.shippedPyFile"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (``addPyFile``).
+
+    The package is zipped in memory, written once per session into the
+    shared work folder through the Hadoop file system API, and added to the
+    context, so executors that lack this repository can run its UDFs.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or spark.conf.get(_SHIPPED_KEY, None):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("blockframe", os.path.relpath(full, package_dir))
+                    zf.write(full, arc)
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = os.path.join(work_dir(spark), "blockframe", "lib", f"blockframe-{digest}.zip")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        out.write(bytearray(data))
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, target)
