@@ -21,7 +21,7 @@ ZERO_WORD = "0" * WORD_DIGITS
 ZERO_HASH = "0x" + ZERO_WORD
 ZERO_ADDRESS = "0x" + "0" * 40
 
-_TWO_64 = F.lit("18446744073709551616").cast("decimal(38,0)")
+_TWO_64 = "18446744073709551616"
 _HEX = "0123456789abcdef"
 _HEX_COMPLEMENT = "fedcba9876543210"
 
@@ -102,7 +102,7 @@ def _dec30(p: Column) -> Column:
     """30 hex digits (zero-padded on the left) as an exact ``DECIMAL(38,0)``."""
     high = F.conv(F.substring(p, 1, 14), 16, 10).cast("decimal(38,0)")
     low = F.conv(F.substring(p, 15, 16), 16, 10).cast("decimal(38,0)")
-    return (high * _TWO_64 + low).cast("decimal(38,0)")
+    return (high * F.lit(_TWO_64).cast("decimal(38,0)") + low).cast("decimal(38,0)")
 
 
 def hex_to_double(h: Column, plus_one: bool = False) -> Column:
