@@ -159,13 +159,17 @@ def emitter_kinds(valid: DataFrame) -> DataFrame:
             .select("contract", names.alias("kind")))
 
 
-def log_rejects(raw: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+def log_rejects(raw: DataFrame, valid: DataFrame | None = None,
+                kinds: DataFrame | None = None) -> DataFrame:
     """Every distinct raw log that no decoding job accepts, with its reason.
 
     Reasons, first match wins: ``pending``, ``removed``, ``malformed``,
-    ``untracked``, ``unknown_topic``, ``undecodable``.
+    ``untracked``, ``unknown_topic``, ``undecodable``.  ``kinds`` (contract,
+    kind) may be given when the tracked emitters are known from elsewhere,
+    as in incremental runs that see only part of the logs.
     """
     valid = valid_logs(raw) if valid is None else valid
+    kinds = emitter_kinds(valid) if kinds is None else kinds
     distinct = raw.distinct()
     topics = F.col("topics")
     data = F.lower(F.col("data"))
@@ -182,7 +186,7 @@ def log_rejects(raw: DataFrame, valid: DataFrame | None = None) -> DataFrame:
         data.rlike("^0x([0-9a-f]{64})*$").alias("well_formed"),
         F.col("removed"),
     )
-    rows = rows.join(emitter_kinds(valid), "contract", "left")
+    rows = rows.join(kinds, "contract", "left")
     topic0 = F.col("topic0")
     factory = {L.PAIR_CREATED: L.V2_FACTORY, L.POOL_CREATED: L.V3_FACTORY,
                L.CREATE_NEW_MARKET: L.MARKET_FACTORY}

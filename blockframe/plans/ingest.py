@@ -81,3 +81,27 @@ def pair_state_job(cd: ChainData, out: str) -> DataFrame:
     storage.write_per_key(cd.pair_state, path, "contract")
     return cd.spark.read.parquet(path).select(
         "contract", "height", "value_in", "amount0_in", "amount1_in", "reserve0", "reserve1", "value")
+
+
+def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
+    """Ingest every tracked contract from its own checkpoint.
+
+    Rows go to one folder per (dataset, name); each entry's next checkpoint
+    is stored only after its rows are written, so a rerun resumes there and
+    re-merges without duplicates.
+    """
+    from blockframe.operators import tracking
+
+    spark = cd.spark
+    rows_path = os.path.join(out, "tracked")
+    ck_path = os.path.join(out, "_watchlist_checkpoints")
+    stored_ck = spark.read.parquet(ck_path) if storage.path_exists(spark, ck_path) else None
+    entries = tracking.watchlist_entries(cd.table("watchlist"), cut, stored_ck)
+    rows = tracking.tracked_events(entries, cd.v2_events, cd.v3_events)
+    storage.merge_partitions(rows, rows_path, ["dataset", "name", "height", "block_index"], ["dataset", "name"])
+    stored = spark.read.parquet(rows_path)
+    ck_new = os.path.join(out, "_watchlist_checkpoints_next")
+    tracking.next_checkpoints(stored).write.mode("overwrite").parquet(ck_new)
+    spark.read.parquet(ck_new).write.mode("overwrite").parquet(ck_path)
+    storage.remove_own(spark, ck_new)
+    return stored.select("dataset", "name", *tracking.COMMON)

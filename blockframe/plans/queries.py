@@ -410,3 +410,27 @@ def backtest_logit(spark, root, start: int = DEFAULT_START):
     cd = _cd(spark, root)
     rates = pools.trailing_fee_apy(cd.price_index)
     return backtest.backtest_logit(rates, cd.table("scenarios"), start)
+
+
+# Streams and tracked contracts ------------------------------------------------------
+
+def v2_pair_stream_ingest(spark, root, max_files_per_trigger: int | None = None):
+    """Stream the raw logs to the decoded V2 pair table until caught up."""
+    from blockframe.streaming.ingest import V2PairStream, table_stream
+    _cd(spark, root)
+    job = V2PairStream(run_dir(spark, "v2_pair_stream_ingest"))
+    job.start(table_stream(spark, root, "chain_logs", max_files_per_trigger)).awaitTermination()
+    return job.result(spark)
+
+
+def block_metrics_stream(spark, root, max_files_per_trigger: int | None = None):
+    """Stream the raw blocks into block metrics by height range until caught up."""
+    from blockframe.streaming.ingest import BlockMetricsStream, table_stream
+    _cd(spark, root)
+    job = BlockMetricsStream(run_dir(spark, "block_metrics_stream"))
+    job.start(table_stream(spark, root, "chain_blocks", max_files_per_trigger)).awaitTermination()
+    return job.result(spark)
+
+
+def watchlist_ingest(spark, root, cut: int = storage.DEFAULT_CUT):
+    return ingest.watchlist_job(_cd(spark, root), run_dir(spark, "watchlist_ingest"), cut)

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -93,6 +98,31 @@ def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAUL
     return written
 
 
+def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
+                     prefer: Sequence[Column] | None = None) -> None:
+    """Merge ``df`` into a table partitioned by ``partition_cols``.
+
+    The partitions ``df`` touches are read, merged with it (one row per
+    ``key``), staged and swapped in with a dynamic partition overwrite.
+    """
+    spark = df.sparkSession
+    part = list(partition_cols)
+    prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns
+                                          if c not in key and c not in part]
+    prefer = prefer or [F.col(c) for c in key]
+    touched = df.select(*part).distinct()
+    merged = df
+    if path_exists(spark, path):
+        old = spark.read.parquet(path).join(touched, part, "left_semi").select(*df.columns)
+        merged = old.unionByName(df)
+    merged = _one_per_key(merged, list(key), prefer)
+    staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging_{uuid.uuid4().hex}")
+    merged.write.partitionBy(*part).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*part).parquet(path))
+    remove_own(spark, staging)
+
+
 def write_per_key(df: DataFrame, path: str, key: str = "contract") -> None:
     """Replace only the ``key`` partitions present in ``df`` (one folder per pair)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
