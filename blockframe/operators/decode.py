@@ -2,8 +2,8 @@
 
 The input is a table of *prepared logs* (see ``logs.prepare``): position,
 emitter, transaction, ``topic0``..``topic3`` and ``data``, all lower case.
-Every typed column becomes one ``CASE topic0 WHEN ... END`` of built-in
-expressions, so a log table of any size is decoded in a single narrow stage.
+Each layout becomes one filter and projection of built-in expressions, so a
+log table of any size is decoded in narrow stages with no Python code.
 """
 
 from __future__ import annotations
@@ -98,27 +98,29 @@ def decodable(layouts: Sequence[Layout]) -> Column:
     return F.coalesce(expr, F.lit(False))
 
 
-def typed_columns(layouts: Sequence[Layout], columns: Sequence[tuple[str, str]]) -> list[Column]:
-    """The typed output columns, null wherever a layout lacks the column."""
-    out = []
-    for name, dtype in columns:
-        if name == "action":
-            expr = _case(layouts, {layout.action: F.lit(layout.action) for layout in layouts})
-        else:
-            per_layout = {}
-            for layout in layouts:
-                for column, source, kind in layout.fields:
-                    if column == name:
-                        per_layout[layout.action] = _field(source, kind)[1]
-            expr = _case(layouts, per_layout) if per_layout else None
-        if expr is None:
-            expr = F.lit(None)
-        out.append(expr.cast(dtype).alias(name))
-    return out
-
-
 def decode_events(logs: DataFrame, layouts: Sequence[Layout],
                   columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Decode the logs whose topic names a layout and which decode cleanly."""
-    accepted = logs.where(known(layouts) & decodable(layouts))
-    return accepted.select(*[F.col(c) for c in KEY_COLUMNS], *typed_columns(layouts, columns))
+    """Decode the logs whose topic names a layout and which decode cleanly.
+
+    Each layout is a small filter and projection of its own; the branches
+    are unioned.  The branches share the upstream shuffle (Spark reuses the
+    exchange), and each stays well inside whole-stage codegen limits.
+    """
+    parts = []
+    for layout in layouts:
+        fields = {column: (source, kind) for column, source, kind in layout.fields}
+        out = [F.col(c) for c in KEY_COLUMNS]
+        for name, dtype in columns:
+            if name == "action":
+                expr = F.lit(layout.action)
+            elif name in fields:
+                expr = _field(*fields[name])[1]
+            else:
+                expr = F.lit(None)
+            out.append(expr.cast(dtype).alias(name))
+        rows = logs.where((F.col("topic0") == F.lit(layout.topic0)) & layout_ok(layout))
+        parts.append(rows.select(*out))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -190,17 +190,29 @@ def log_rejects(raw: DataFrame, valid: DataFrame | None = None,
     topic0 = F.col("topic0")
     factory = {L.PAIR_CREATED: L.V2_FACTORY, L.POOL_CREATED: L.V3_FACTORY,
                L.CREATE_NEW_MARKET: L.MARKET_FACTORY}
-    reason = (F.when(F.col("height").isNull(), "pending")
-              .when(F.col("removed").eqNullSafe(True), "removed")
-              .when(~F.col("well_formed"), "malformed"))
+    creation = topic0.isin(list(factory))
+
+    def first_checks():
+        return (F.when(F.col("height").isNull(), "pending")
+                .when(F.col("removed").eqNullSafe(True), "removed")
+                .when(~F.col("well_formed"), "malformed"))
+
+    # Mutually exclusive branches, each with only its own layouts' checks, so
+    # every projection stays small enough for whole-stage codegen.
+    branches = []
+    reason = first_checks()
     for topic, layouts in factory.items():
         reason = reason.when((topic0 == topic) & ~D.decodable(layouts), "undecodable")
-    creation = topic0.isin(list(factory))
-    reason = reason.when(~creation & F.col("kind").isNull(), "untracked")
+    branches.append((creation, reason))
+    branches.append((~creation & F.col("kind").isNull(), first_checks().otherwise("untracked")))
     for kind, layouts in KINDS.items():
-        is_kind = ~creation & (F.col("kind") == kind)
-        reason = (reason.when(is_kind & ~D.known(layouts), "unknown_topic")
-                  .when(is_kind & ~D.decodable(layouts), "undecodable"))
-    return (rows.select("height", "block_index", "contract", "tx_hash", "topic0",
-                        reason.alias("reason"))
+        reason = (first_checks().when(~D.known(layouts), "unknown_topic")
+                  .when(~D.decodable(layouts), "undecodable"))
+        branches.append((~creation & (F.col("kind") == kind), reason))
+    out = None
+    for cond, reason in branches:
+        part = rows.where(cond).select("height", "block_index", "contract", "tx_hash", "topic0",
+                                       reason.alias("reason"))
+        out = part if out is None else out.unionByName(part)
+    return (out
             .where(F.col("reason").isNotNull()))

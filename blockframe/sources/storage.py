@@ -64,38 +64,56 @@ def _one_per_key(df: DataFrame, key: Sequence[str], prefer: Sequence[Column]) ->
     return df.withColumn("_keep", F.row_number().over(w)).where("_keep = 1").drop("_keep")
 
 
-def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAULT_CUT,
-                 prefer: Sequence[Column] | None = None, height_col: str = "height") -> int:
-    """Merge ``df`` into the range table at ``path`` and return rows written.
+def _partition_values(spark: SparkSession, path: str, column: str) -> list:
+    """Values of a partition column, read from the folder names only."""
+    fs, hpath = _fs(spark, path)
+    values = []
+    if not fs.exists(hpath):
+        return values
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(column + "="):
+            raw = name[len(column) + 1:]
+            values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else int(raw))
+    return values
+
 
-    Only the ranges ``df`` touches are read, merged with the new rows (one
-    row per ``key``, the first by ``prefer``), staged, and swapped in with a
-    dynamic partition overwrite; other ranges are not rewritten.
+def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAULT_CUT,
+                 prefer: Sequence[Column] | None = None, height_col: str = "height") -> None:
+    """Merge ``df`` into the range table at ``path``.
+
+    The new rows are staged once (so their plan runs once); the ranges they
+    touch are read from the staged folder names.  Only those ranges of the
+    table are read, merged with the new rows (one row per ``key``, the first
+    by ``prefer``), staged again and swapped in with a dynamic partition
+    overwrite; other ranges are not rewritten.
     """
     spark = df.sparkSession
     prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns if c not in key]
     prefer = prefer or [F.col(c) for c in key]
-    new = df.withColumn("cut_idx", F.floor(F.col(height_col) / F.lit(cut)).cast("bigint"))
-    found = [r[0] for r in new.select("cut_idx").distinct().collect()]
+    parent = os.path.dirname(path.rstrip("/"))
+    stage_new = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
+    (df.withColumn("cut_idx", F.floor(F.col(height_col) / F.lit(cut)).cast("bigint"))
+     .write.partitionBy("cut_idx").parquet(stage_new))
+    found = _partition_values(spark, stage_new, "cut_idx")
     if not found:
-        return 0
+        remove_own(spark, stage_new)
+        return
     touched = sorted(v for v in found if v is not None)
-    in_touched = F.col("cut_idx").isin(touched)
+    in_touched = F.col("cut_idx").isin(touched) if touched else F.lit(False)
     if None in found:
         in_touched = in_touched | F.col("cut_idx").isNull()
+    new = spark.read.parquet(stage_new)
     merged = new
     if path_exists(spark, path):
-        old = spark.read.parquet(path).where(in_touched)
-        merged = old.unionByName(new)
+        merged = spark.read.parquet(path).where(in_touched).unionByName(new)
     merged = _one_per_key(merged, list(key), prefer)
-    staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging_{uuid.uuid4().hex}")
-    merged.write.partitionBy("cut_idx").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    stage_merged = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
+    merged.write.partitionBy("cut_idx").parquet(stage_merged)
+    (spark.read.parquet(stage_merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cut_idx").parquet(path))
-    written = spark.read.parquet(path).where(in_touched).count()
-    remove_own(spark, staging)
-    return written
+    remove_own(spark, stage_new)
+    remove_own(spark, stage_merged)
 
 
 def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
