@@ -127,9 +127,7 @@ WITH {VALID_LOGS},
 SELECT * FROM v2_events
 """
 
-PAIR_BLOCK_STATE = f"""
-WITH {VALID_LOGS},
-{_V2_EVENTS_BODY},
+_PAIR_STATE_BODY = """
 per_height AS (
   SELECT contract, height,
     sum(coalesce(value_in, 0) - coalesce(value_out, 0)) AS value_in,
@@ -138,13 +136,21 @@ per_height AS (
     arg_max(reserve0, CASE WHEN action = 'Sync' THEN block_index END) AS r0,
     arg_max(reserve1, CASE WHEN action = 'Sync' THEN block_index END) AS r1
   FROM v2_events GROUP BY contract, height
-)
-SELECT contract, height, value_in, amount0_in, amount1_in,
-  last_value(r0 IGNORE NULLS) OVER w AS reserve0,
-  last_value(r1 IGNORE NULLS) OVER w AS reserve1,
-  sum(value_in) OVER w AS value
-FROM per_height
-WINDOW w AS (PARTITION BY contract ORDER BY height ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+pair_state AS (
+  SELECT contract, height, value_in, amount0_in, amount1_in,
+    last_value(r0 IGNORE NULLS) OVER w AS reserve0,
+    last_value(r1 IGNORE NULLS) OVER w AS reserve1,
+    sum(value_in) OVER w AS value
+  FROM per_height
+  WINDOW w AS (PARTITION BY contract ORDER BY height ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+PAIR_BLOCK_STATE = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+{_PAIR_STATE_BODY}
+SELECT * FROM pair_state
 """
 
 BLOCK_METRICS = """
@@ -220,6 +226,103 @@ WHERE t0 = '0x783cca1c0412dd0d695e784568c96da2e9c22ff989357a2e8b1d9b2b4e6b7118'
 GROUP BY 1, 2
 """
 
+_UTC_DATE = "CAST(to_timestamp({0}) AT TIME ZONE 'UTC' AS DATE)"
+
+# Swaps of every V2 pair per UTC day of their block.
+DAILY_SWAP_VOLUME = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+m AS ({BLOCK_METRICS})
+SELECT e.contract, {_UTC_DATE.format("m.timestamp")} AS date, count(*) AS swap_count,
+  sum(e.amount0_in + e.amount0_out) AS volume0, sum(e.amount1_in + e.amount1_out) AS volume1,
+  count(DISTINCT e."to") AS traders
+FROM v2_events e JOIN m ON e.height = m.height
+WHERE e.action = 'Swap'
+GROUP BY 1, 2
+"""
+
+# The 20 V2 pairs with most swaps.
+TOP_SWAP_POOLS = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+c AS (SELECT contract, count(*) AS count FROM v2_events WHERE action = 'Swap' GROUP BY contract),
+r AS (SELECT *, row_number() OVER (ORDER BY count DESC, contract ASC) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, contract, count FROM r WHERE rank <= 20
+"""
+
+# The first 5 events of every V2 pair in chain order.
+EARLIEST_EVENTS = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+r AS (SELECT *, row_number() OVER (PARTITION BY contract ORDER BY height NULLS FIRST, block_index NULLS FIRST) AS rank
+      FROM v2_events)
+SELECT contract, CAST(rank AS INTEGER) AS rank, height, block_index, action, tx_hash
+FROM r WHERE rank <= 5
+"""
+
+COLUMN_MEANS = f"""
+WITH m AS ({BLOCK_METRICS})
+SELECT avg(height) AS height_mean, avg(timestamp) AS timestamp_mean, avg(tx_count) AS tx_count_mean,
+  avg(total_eth) AS total_eth_mean, avg(total_fee) AS total_fee_mean, avg(gas_used) AS gas_used_mean,
+  avg(fee_per_gas) AS fee_per_gas_mean
+FROM m
+"""
+
+# Block metrics per range of 1,000,000 heights.
+BLOCK_RANGE_SUMMARY = f"""
+WITH m AS ({BLOCK_METRICS})
+SELECT height // 1000000 AS cut_idx, max(height) AS max_height, min(timestamp) AS min_timestamp,
+  CAST(sum(tx_count) AS BIGINT) AS tx_count, sum(total_eth) AS total_eth,
+  CAST(sum(total_fee) AS BIGINT) AS total_fee, CAST(sum(gas_used) AS BIGINT) AS gas_used,
+  avg(fee_per_gas) AS mean_fee_per_gas
+FROM m GROUP BY 1
+"""
+
+PAIR_PRICE_INDEX = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+{_PAIR_STATE_BODY},
+m AS ({BLOCK_METRICS})
+SELECT s.contract, s.height, m.timestamp, s.reserve0, s.reserve1, s.value,
+  CASE WHEN s.reserve1 <> 0 THEN s.reserve0 / s.reserve1 END AS price,
+  CASE WHEN s.value <> 0 AND s.reserve0 * s.reserve1 >= 0
+       THEN sqrt(s.reserve0 * s.reserve1) / s.value END AS fee_index
+FROM pair_state s JOIN m ON s.height = m.height
+"""
+
+# Pair state per UTC day; heights without a block take an estimated time.
+DAILY_PAIR_METRICS = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+{_PAIR_STATE_BODY},
+m AS ({BLOCK_METRICS}),
+t AS (
+  SELECT s.*, coalesce(m.timestamp, s.height * 15 + 1438269973) AS ts
+  FROM pair_state s LEFT JOIN m ON s.height = m.height
+),
+d AS (
+  SELECT contract, {_UTC_DATE.format("ts")} AS date,
+    sum(value_in) AS value_in_sum, sum(amount0_in) AS amount0_in_sum, sum(amount1_in) AS amount1_in_sum,
+    arg_max(reserve0, height) AS reserve0_last, arg_max(reserve1, height) AS reserve1_last,
+    arg_max(value, height) AS value_last
+  FROM t WHERE ts > 0 GROUP BY 1, 2
+)
+SELECT *, CASE WHEN value_last <> 0 THEN sqrt(reserve0_last * reserve1_last) / value_last END AS scale_last
+FROM d
+"""
+
+# V3 pools created with fee tier 100.
+FIND_POOLS_BY_FEE = f"""
+WITH {VALID_LOGS}
+SELECT {_addr(_w(1))} AS pair, height, block_index
+FROM valid
+WHERE t0 = '0x783cca1c0412dd0d695e784568c96da2e9c22ff989357a2e8b1d9b2b4e6b7118'
+  AND t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(1)}
+  AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_addr_ok(_w(1))}
+  AND substr({_topic(3)}, 1, 56) = repeat('0', 56) AND substr({_w(0)}, 1, 56) = repeat('0', 56)
+  AND CAST(('0x' || substr({_topic(3)}, 57, 8))::UBIGINT AS BIGINT) = 100
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -230,4 +333,12 @@ ORACLES: dict[str, str] = {
     "completeness_check": COMPLETENESS_CHECK,
     "candidate_token_pairs": CANDIDATE_TOKEN_PAIRS,
     "fee_tier_counts": FEE_TIER_COUNTS,
+    "daily_swap_volume": DAILY_SWAP_VOLUME,
+    "top_swap_pools": TOP_SWAP_POOLS,
+    "earliest_events": EARLIEST_EVENTS,
+    "column_means": COLUMN_MEANS,
+    "block_range_summary": BLOCK_RANGE_SUMMARY,
+    "pair_price_index": PAIR_PRICE_INDEX,
+    "daily_pair_metrics": DAILY_PAIR_METRICS,
+    "find_pools_by_fee": FIND_POOLS_BY_FEE,
 }
