@@ -3,17 +3,26 @@
 ``ChainData`` builds each derived table once per instance as a lazy DataFrame
 (no caching, no collection): every query composes the pieces it needs and
 Catalyst prunes the rest.
+
+Jobs that read the price index many times over (rolling statistics and the
+backtests, whose running scans reference their input several times) use
+``stored_price_index`` instead: the pair state is written per pair and the
+price index once into this run's folder under the shared checkpoint folder,
+so their plans start from Parquet rather than repeating the decoding lineage,
+and a lost executor costs a re-read instead of a re-decode.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.operators import chain, logs, pools
 from blockframe.operators.markets import enrich_markets
-from blockframe.session import read_table, ship_package
+from blockframe.session import read_table, run_dir, ship_package
+from blockframe.sources import storage
 
 
 class ChainData:
@@ -92,3 +101,13 @@ class ChainData:
     @cached_property
     def price_index(self) -> DataFrame:
         return pools.pair_price_index(self.pair_state, self.times)
+
+    @cached_property
+    def stored_price_index(self) -> DataFrame:
+        out = run_dir(self.spark, "price_index")
+        state_path = os.path.join(out, "pair_block_state")
+        storage.write_per_key(self.pair_state, state_path, "contract")
+        state = self.spark.read.parquet(state_path)
+        index_path = os.path.join(out, "pair_price_index")
+        pools.pair_price_index(state, self.times).write.mode("overwrite").parquet(index_path)
+        return self.spark.read.parquet(index_path)

@@ -362,38 +362,38 @@ def v3_collected_fees(spark, root):
 
 
 def rolling_price_variance(spark, root, n: int = 40_000):
-    return pools.rolling_price_variance(_cd(spark, root).price_index, n)
+    return pools.rolling_price_variance(_cd(spark, root).stored_price_index, n)
 
 
 def trailing_fee_apy(spark, root, lookback: int = pools.WEEK):
-    return pools.trailing_fee_apy(_cd(spark, root).price_index, lookback)
+    return pools.trailing_fee_apy(_cd(spark, root).stored_price_index, lookback)
 
 
 def entry_tick(spark, root, start: int = DEFAULT_START):
-    return pools.entry_tick(_cd(spark, root).price_index, start)
+    return pools.entry_tick(_cd(spark, root).stored_price_index, start)
 
 
 # Backtests -----------------------------------------------------------------------
 
 def backtest_constant_product(spark, root):
     cd = _cd(spark, root)
-    return backtest.backtest_constant_product(cd.price_index, cd.table("scenarios"))
+    return backtest.backtest_constant_product(cd.stored_price_index, cd.table("scenarios"))
 
 
 def backtest_concentrated(spark, root):
     cd = _cd(spark, root)
-    return backtest.backtest_concentrated(cd.price_index, cd.table("scenarios"))
+    return backtest.backtest_concentrated(cd.stored_price_index, cd.table("scenarios"))
 
 
 def backtest_fixed_price(spark, root):
     cd = _cd(spark, root)
-    return backtest.backtest_fixed_price(cd.price_index, cd.table("scenarios"))
+    return backtest.backtest_fixed_price(cd.stored_price_index, cd.table("scenarios"))
 
 
 def backtest_fee_sweep(spark, root, start: int = DEFAULT_START):
     cd = _cd(spark, root)
-    ticks = pools.entry_tick(cd.price_index, start)
-    return backtest.backtest_fee_sweep(cd.price_index, cd.table("scenarios"), ticks, start)
+    ticks = pools.entry_tick(cd.stored_price_index, start)
+    return backtest.backtest_fee_sweep(cd.stored_price_index, cd.table("scenarios"), ticks, start)
 
 
 def backtest_trades(spark, root, start: int = DEFAULT_START):
@@ -402,13 +402,13 @@ def backtest_trades(spark, root, start: int = DEFAULT_START):
 
 def backtest_power_sum(spark, root, start: int = DEFAULT_START):
     cd = _cd(spark, root)
-    rates = pools.trailing_fee_apy(cd.price_index)
+    rates = pools.trailing_fee_apy(cd.stored_price_index)
     return backtest.backtest_power_sum(rates, cd.table("scenarios"), start)
 
 
 def backtest_logit(spark, root, start: int = DEFAULT_START):
     cd = _cd(spark, root)
-    rates = pools.trailing_fee_apy(cd.price_index)
+    rates = pools.trailing_fee_apy(cd.stored_price_index)
     return backtest.backtest_logit(rates, cd.table("scenarios"), start)
 
 
