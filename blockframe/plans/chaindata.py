@@ -1,8 +1,9 @@
 """The shared logical plans over one folder of raw chain tables.
 
-``ChainData`` builds each derived table once per instance as a lazy DataFrame
-(no caching, no collection): every query composes the pieces it needs and
-Catalyst prunes the rest.
+``ChainData`` builds each derived table once per instance as a DataFrame (no
+caching, no collection): every query composes the pieces it needs and
+Catalyst prunes the rest.  The valid logs, which every decoder reads, are
+written once per instance (see ``valid``).
 
 Jobs that read the price index many times over (rolling statistics and the
 backtests, whose running scans reference their input several times) use
@@ -50,7 +51,16 @@ class ChainData:
     # Logs and decoded tables
     @cached_property
     def valid(self) -> DataFrame:
-        return logs.valid_logs(self.raw_logs)
+        """Valid logs, written once per run and read back.
+
+        Every decoder reads this table with its own topic filter and columns;
+        from stored Parquet each of those is a pruned scan with the topic
+        pushed down, where the lazy plan would repeat the raw scan and the
+        deduplicating shuffle once per event layout.
+        """
+        path = os.path.join(run_dir(self.spark, "valid_logs"), "valid_logs")
+        logs.valid_logs(self.raw_logs).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def v2_pairs(self) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from blockframe.plans import queries as q
 from blockframe.plans.oracles import ORACLES
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 
 TABLES = ["chain_logs", "chain_blocks", "chain_receipts", "market_info", "tokens", "watchlist",
           "apy_quotes", "scenarios"]

@@ -9,7 +9,7 @@ from blockframe.operators import chain, logs
 from blockframe.session import read_table
 from blockframe.streaming.ingest import BlockMetricsStream, V2PairStream, table_stream
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 
 
 def _split(df, folder, parts, seed):
