@@ -323,6 +323,70 @@ WHERE t0 = '0x783cca1c0412dd0d695e784568c96da2e9c22ff989357a2e8b1d9b2b4e6b7118'
   AND CAST(('0x' || substr({_topic(3)}, 57, 8))::UBIGINT AS BIGINT) = 100
 """
 
+def _u256_double(h: str) -> str:
+    """A 64-digit hex word as DOUBLE, from four 64-bit limbs."""
+    limbs = [f"CAST(('0x' || substr({h}, {1 + 16 * i}, 16))::UBIGINT AS DOUBLE) * pow(2, {64 * (3 - i)})"
+             for i in range(4)]
+    return "(" + " + ".join(limbs) + ")"
+
+
+def _i256_double(h: str) -> str:
+    """A two's-complement word as DOUBLE; negatives through their complement, so no cancellation."""
+    complement = f"translate({h}, '0123456789abcdef', 'fedcba9876543210')"
+    return (f"(CASE WHEN substr({h}, 1, 1) >= '8' THEN -({_u256_double(complement)} + 1) "
+            f"ELSE {_u256_double(h)} END)")
+
+
+_V3_FACTORY_BODY = f"""
+v3_factory AS (
+  SELECT height, block_index, contract, tx_hash,
+    {_addr(_topic(1))} AS token0, {_addr(_topic(2))} AS token1, {_addr(_w(1))} AS pair,
+    CAST(('0x' || substr({_topic(3)}, 57, 8))::UBIGINT AS BIGINT) AS fee,
+    CAST(('0x' || substr({_w(0)}, 57, 8))::UBIGINT AS BIGINT) AS tick_spacing
+  FROM valid
+  WHERE t0 = '0x783cca1c0412dd0d695e784568c96da2e9c22ff989357a2e8b1d9b2b4e6b7118'
+    AND t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(1)}
+    AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_addr_ok(_w(1))}
+    AND substr({_topic(3)}, 1, 56) = repeat('0', 56) AND substr({_w(0)}, 1, 56) = repeat('0', 56)
+)"""
+
+V3_FACTORY = f"""
+WITH {VALID_LOGS},
+{_V3_FACTORY_BODY}
+SELECT * FROM v3_factory
+"""
+
+# Yield-market creations with curve parameters, joined to their metadata.
+_YIELD_MARKETS_BODY = f"""
+created AS (
+  SELECT height, block_index, contract, tx_hash,
+    {_addr(_topic(2))} AS pt_address, {_addr(_topic(1))} AS market_address,
+    {_i256_double(_w(0))} * 1e-18 AS scalar, {_i256_double(_w(1))} * 1e-18 AS anchor,
+    {_u256_double(_w(2))} * 1e-18 AS fee_rate
+  FROM valid
+  WHERE t0 = '0xae811fae25e2770b6bd1dcb1475657e8c3a976f91d1ebf081271db08eef920af'
+    AND t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(2)}
+    AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+),
+yield_markets AS (
+  SELECT c.*, i.expiry, i.reward_tokens, i.tt_address, i.rt_address, i.pt_name, i.st_address
+  FROM created c LEFT JOIN market_info i ON lower(i.market_address) = c.market_address
+)"""
+
+YIELD_MARKET_INGEST = f"""
+WITH {VALID_LOGS},
+{_YIELD_MARKETS_BODY}
+SELECT * FROM yield_markets
+"""
+
+# Markets whose principal-token name contains 'xUSD' (case-sensitive).
+FIND_MARKETS_BY_NAME = f"""
+WITH {VALID_LOGS},
+{_YIELD_MARKETS_BODY}
+SELECT market_address, pt_name, expiry, scalar, anchor, fee_rate, height, block_index
+FROM yield_markets WHERE regexp_matches(pt_name, 'xUSD')
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -341,4 +405,7 @@ ORACLES: dict[str, str] = {
     "pair_price_index": PAIR_PRICE_INDEX,
     "daily_pair_metrics": DAILY_PAIR_METRICS,
     "find_pools_by_fee": FIND_POOLS_BY_FEE,
+    "v3_factory_ingest": V3_FACTORY,
+    "yield_market_ingest": YIELD_MARKET_INGEST,
+    "find_markets_by_name": FIND_MARKETS_BY_NAME,
 }
