@@ -387,6 +387,114 @@ SELECT market_address, pt_name, expiry, scalar, anchor, fee_rate, height, block_
 FROM yield_markets WHERE regexp_matches(pt_name, 'xUSD')
 """
 
+def _i128_ok(h: str) -> str:
+    return (f"((substr({h}, 1, 32) = repeat('0', 32) AND substr({h}, 33, 1) < '8') OR "
+            f"(substr({h}, 1, 32) = repeat('f', 32) AND substr({h}, 33, 1) >= '8'))")
+
+
+def _i128(h: str) -> str:
+    low = f"substr({h}, 33, 32)"
+    complement = f"translate({low}, '0123456789abcdef', 'fedcba9876543210')"
+    return (f"(CASE WHEN substr({h}, 1, 1) >= '8' "
+            f"THEN -CAST(('0x' || {complement})::UHUGEINT + 1 AS DOUBLE) "
+            f"ELSE CAST(('0x' || {low})::UHUGEINT AS DOUBLE) END)")
+
+
+def _i32_ok(h: str) -> str:
+    return (f"((substr({h}, 1, 56) = repeat('0', 56) AND substr({h}, 57, 1) < '8') OR "
+            f"(substr({h}, 1, 56) = repeat('f', 56) AND substr({h}, 57, 1) >= '8'))")
+
+
+def _i32(h: str) -> str:
+    low = f"substr({h}, 57, 8)"
+    complement = f"translate({low}, '0123456789abcdef', 'fedcba9876543210')"
+    return (f"CAST(CASE WHEN substr({h}, 1, 1) >= '8' "
+            f"THEN -(CAST(('0x' || {complement})::UBIGINT AS BIGINT) + 1) "
+            f"ELSE CAST(('0x' || {low})::UBIGINT AS BIGINT) END AS INTEGER)")
+
+
+def _word_ok(h: str) -> str:
+    return f"regexp_full_match({h}, '[0-9a-f]{{64}}')"
+
+
+def _x96(h: str) -> str:
+    return f"({_u256_double(h)} * pow(2, -96))"
+
+
+# Events of every V3 pool, typed per action with signed amounts.
+_V3_EVENTS_BODY = f"""
+pools AS (SELECT DISTINCT pair FROM v3_factory),
+v3_typed AS (
+  SELECT v.*,
+    CASE t0
+      WHEN '0x98636036cb66a9c19a37435efc1e90142190214e8abeb821bdba3f2990dd4c95' THEN 'Initialize'
+      WHEN '0xbdbdb71d7860376ba52b25a5028beea23581364a40522f6bcfb86bb1f2dca633' THEN 'Flash'
+      WHEN '0x70935338e69775456a85ddef226c395fb668b63fa0115f5f20610b388e6ca9c0' THEN 'Collect'
+      WHEN '0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67' THEN 'Swap'
+      WHEN '0x7a53080ba414158be7ec69b987b5fb7d07dee101fe85488f0853ae16239d0bde' THEN 'Mint'
+      WHEN '0x0c396cd989a39f4459b5fa1aed6a9a8dcdbc45908acfd67e028cd568da98982c' THEN 'Burn'
+    END AS action
+  FROM valid v JOIN pools p ON v.contract = p.pair
+),
+v3_checked AS (
+  SELECT *,
+    CASE action
+      WHEN 'Initialize' THEN {_has(1)} AND {_word_ok(_w(0))} AND {_i32_ok(_w(1))}
+      WHEN 'Flash' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
+           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
+      WHEN 'Collect' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
+           AND {_addr_ok(_topic(1))} AND {_addr_ok(_w(0))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+           AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+      WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(4)}
+           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
+           AND {_word_ok(_w(2))} AND {_i32_ok(_w(4))}
+      WHEN 'Mint' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(3)}
+           AND {_addr_ok(_w(0))} AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+           AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
+      WHEN 'Burn' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
+           AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+    END AS ok
+  FROM v3_typed WHERE action IS NOT NULL
+),
+v3_events AS (
+  SELECT height, block_index, contract, tx_hash, action,
+    CASE action WHEN 'Mint' THEN {_addr(_w(0))} WHEN 'Initialize' THEN NULL ELSE {_addr(_topic(1))} END AS sender,
+    CASE action WHEN 'Flash' THEN {_addr(_topic(2))} WHEN 'Swap' THEN {_addr(_topic(2))}
+                WHEN 'Collect' THEN {_addr(_w(0))} WHEN 'Mint' THEN {_addr(_topic(1))} END AS "to",
+    CASE action WHEN 'Initialize' THEN {_i32(_w(1))} WHEN 'Swap' THEN {_i32(_w(4))}
+                WHEN 'Collect' THEN {_i32(_topic(2))} WHEN 'Mint' THEN {_i32(_topic(2))}
+                WHEN 'Burn' THEN {_i32(_topic(2))} END AS tick_lower,
+    CASE WHEN action IN ('Collect', 'Mint', 'Burn') THEN {_i32(_topic(3))} END AS tick_upper,
+    CASE action WHEN 'Mint' THEN {_i128(_w(1))} WHEN 'Burn' THEN -{_i128(_w(0))} END AS value,
+    CASE action WHEN 'Swap' THEN {_i128(_w(0))} WHEN 'Mint' THEN {_i128(_w(2))}
+                WHEN 'Burn' THEN -{_i128(_w(1))} END AS amount0,
+    CASE action WHEN 'Swap' THEN {_i128(_w(1))} WHEN 'Mint' THEN {_i128(_w(3))}
+                WHEN 'Burn' THEN -{_i128(_w(2))} END AS amount1,
+    CASE action WHEN 'Flash' THEN {_i128(_w(2))} WHEN 'Collect' THEN -{_i128(_w(1))} END AS fee0,
+    CASE action WHEN 'Flash' THEN {_i128(_w(3))} WHEN 'Collect' THEN -{_i128(_w(2))} END AS fee1,
+    CASE action WHEN 'Initialize' THEN {_x96(_w(0))} WHEN 'Swap' THEN {_x96(_w(2))} END AS price
+  FROM v3_checked WHERE ok
+)"""
+
+V3_POOL_EVENTS = f"""
+WITH {VALID_LOGS},
+{_V3_FACTORY_BODY},
+{_V3_EVENTS_BODY}
+SELECT * FROM v3_events
+"""
+
+# Decoded events per action of every V2 pair and V3 pool.
+ACTION_COUNTS = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+{_V3_FACTORY_BODY},
+{_V3_EVENTS_BODY}
+SELECT 'v2' AS kind, contract, action, count(*) AS count FROM v2_events GROUP BY 2, 3
+UNION ALL
+SELECT 'v3' AS kind, contract, action, count(*) AS count FROM v3_events GROUP BY 2, 3
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -408,4 +516,6 @@ ORACLES: dict[str, str] = {
     "v3_factory_ingest": V3_FACTORY,
     "yield_market_ingest": YIELD_MARKET_INGEST,
     "find_markets_by_name": FIND_MARKETS_BY_NAME,
+    "v3_pool_ingest": V3_POOL_EVENTS,
+    "action_counts": ACTION_COUNTS,
 }
