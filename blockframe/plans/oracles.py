@@ -495,6 +495,50 @@ UNION ALL
 SELECT 'v3' AS kind, contract, action, count(*) AS count FROM v3_events GROUP BY 2, 3
 """
 
+_V3_WITH = f"""
+WITH {VALID_LOGS},
+{_V3_FACTORY_BODY},
+{_V3_EVENTS_BODY}"""
+
+_RUNNING = ("OVER (PARTITION BY contract ORDER BY height NULLS FIRST, block_index NULLS FIRST "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+
+# Swaps, volumes, closing price and tick, and collected fees per V3 pool and UTC day.
+V3_DAILY_POOL_METRICS = f"""{_V3_WITH},
+m AS ({BLOCK_METRICS}),
+e AS (SELECT v.*, {_UTC_DATE.format("m.timestamp")} AS date FROM v3_events v JOIN m ON v.height = m.height)
+SELECT contract, date,
+  count(*) FILTER (WHERE action = 'Swap') AS swap_count,
+  sum(abs(amount0)) FILTER (WHERE action = 'Swap') AS volume0,
+  sum(abs(amount1)) FILTER (WHERE action = 'Swap') AS volume1,
+  arg_max(price, (height, block_index)) FILTER (WHERE action = 'Swap') AS close_price,
+  arg_max(tick_lower, (height, block_index)) FILTER (WHERE action = 'Swap') AS close_tick,
+  coalesce(sum(0 - fee0) FILTER (WHERE action = 'Collect'), 0) AS collected0,
+  coalesce(sum(0 - fee1) FILTER (WHERE action = 'Collect'), 0) AS collected1
+FROM e GROUP BY 1, 2
+"""
+
+# Square-root prices as token0 per token1 with c = 1e5.
+V3_PRICE_SERIES = f"""{_V3_WITH}
+SELECT contract, height, block_index, action, price, tick_lower AS tick,
+  CASE WHEN price <> 0 THEN pow(price / 1e5, -2) END AS adjusted_price
+FROM v3_events WHERE price IS NOT NULL
+"""
+
+V3_LIQUIDITY_WIDTH = f"""{_V3_WITH},
+p AS (
+  SELECT contract, height, block_index, action,
+    CASE WHEN action IN ('Mint', 'Burn') THEN value * (tick_upper - tick_lower) END AS product
+  FROM v3_events
+)
+SELECT *, CASE WHEN product IS NOT NULL THEN sum(product) {_RUNNING} END AS width_cumsum FROM p
+"""
+
+V3_COLLECTED_FEES = f"""{_V3_WITH}
+SELECT contract, height, block_index, action, fee1, 0 - sum(fee1) {_RUNNING} AS fees_cumsum
+FROM v3_events
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -518,4 +562,8 @@ ORACLES: dict[str, str] = {
     "find_markets_by_name": FIND_MARKETS_BY_NAME,
     "v3_pool_ingest": V3_POOL_EVENTS,
     "action_counts": ACTION_COUNTS,
+    "v3_daily_pool_metrics": V3_DAILY_POOL_METRICS,
+    "v3_price_series": V3_PRICE_SERIES,
+    "v3_liquidity_width": V3_LIQUIDITY_WIDTH,
+    "v3_collected_fees": V3_COLLECTED_FEES,
 }
