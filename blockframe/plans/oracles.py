@@ -278,16 +278,70 @@ SELECT height // 1000000 AS cut_idx, max(height) AS max_height, min(timestamp) A
 FROM m GROUP BY 1
 """
 
-PAIR_PRICE_INDEX = f"""
+_PRICE_INDEX_WITH = f"""
 WITH {VALID_LOGS},
 {_V2_EVENTS_BODY},
 {_PAIR_STATE_BODY},
-m AS ({BLOCK_METRICS})
-SELECT s.contract, s.height, m.timestamp, s.reserve0, s.reserve1, s.value,
-  CASE WHEN s.reserve1 <> 0 THEN s.reserve0 / s.reserve1 END AS price,
-  CASE WHEN s.value <> 0 AND s.reserve0 * s.reserve1 >= 0
-       THEN sqrt(s.reserve0 * s.reserve1) / s.value END AS fee_index
-FROM pair_state s JOIN m ON s.height = m.height
+m AS ({BLOCK_METRICS}),
+price_index AS (
+  SELECT s.contract, s.height, m.timestamp, s.reserve0, s.reserve1, s.value,
+    CASE WHEN s.reserve1 <> 0 THEN s.reserve0 / s.reserve1 END AS price,
+    CASE WHEN s.value <> 0 AND s.reserve0 * s.reserve1 >= 0
+         THEN sqrt(s.reserve0 * s.reserve1) / s.value END AS fee_index
+  FROM pair_state s JOIN m ON s.height = m.height
+)"""
+
+PAIR_PRICE_INDEX = f"""{_PRICE_INDEX_WITH}
+SELECT * FROM price_index
+"""
+
+# Sample variance of price over each row and the 39,999 rows before it.
+ROLLING_PRICE_VARIANCE = f"""{_PRICE_INDEX_WITH}
+SELECT contract, height, price,
+  CASE WHEN count(*) OVER w = 40000 AND count(price) OVER w = 40000 THEN var_samp(price) OVER w END AS sigma
+FROM price_index
+WINDOW w AS (PARTITION BY contract ORDER BY height ROWS BETWEEN 39999 PRECEDING AND CURRENT ROW)
+"""
+
+# Per-second rate and APY of the fee index against the last row over a week earlier.
+TRAILING_FEE_APY = f"""{_PRICE_INDEX_WITH},
+firsts AS (
+  SELECT contract, arg_min(timestamp, (timestamp, height)) AS first_ts,
+    arg_min_null(fee_index, (timestamp, height)) AS first_fee
+  FROM price_index GROUP BY contract
+),
+matched AS (
+  SELECT a.contract, a.height, a.timestamp, a.fee_index,
+    coalesce(b.timestamp, f.first_ts) AS matched_timestamp,
+    CASE WHEN b.timestamp IS NULL THEN f.first_fee ELSE b.fee_index END AS matched_fee
+  FROM price_index a
+  ASOF LEFT JOIN price_index b ON a.contract = b.contract AND a.timestamp - 604800 > b.timestamp
+  JOIN firsts f ON f.contract = a.contract
+),
+rated AS (
+  SELECT *, timestamp - matched_timestamp AS dt, 1 + fee_index - matched_fee AS base FROM matched
+),
+r AS (
+  SELECT contract, height, timestamp, fee_index, matched_timestamp,
+    CASE WHEN fee_index IS NULL OR matched_fee IS NULL THEN NULL
+         WHEN dt = 0 THEN 0.0
+         WHEN base <= 0 THEN NULL
+         ELSE pow(base, 1.0 / dt) - 1 END AS rate
+  FROM rated
+)
+SELECT *, pow(1 + rate, 31536000) - 1 AS apy FROM r
+"""
+
+# Entry tick from the mean price of the week before 1710000000.
+ENTRY_TICK = f"""{_PRICE_INDEX_WITH},
+w AS (
+  SELECT contract, avg(price) AS mean_price FROM price_index
+  WHERE timestamp > 1710000000 - 604800 AND timestamp < 1710000000 AND price IS NOT NULL
+  GROUP BY contract
+)
+SELECT contract, mean_price,
+  CASE WHEN mean_price > 0 THEN CAST(floor(ln(mean_price) / ln(1.05)) AS INTEGER) END AS tick
+FROM w
 """
 
 # Pair state per UTC day; heights without a block take an estimated time.
@@ -566,4 +620,7 @@ ORACLES: dict[str, str] = {
     "v3_price_series": V3_PRICE_SERIES,
     "v3_liquidity_width": V3_LIQUIDITY_WIDTH,
     "v3_collected_fees": V3_COLLECTED_FEES,
+    "rolling_price_variance": ROLLING_PRICE_VARIANCE,
+    "trailing_fee_apy": TRAILING_FEE_APY,
+    "entry_tick": ENTRY_TICK,
 }
