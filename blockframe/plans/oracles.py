@@ -593,6 +593,42 @@ SELECT contract, height, block_index, action, fee1, 0 - sum(fee1) {_RUNNING} AS
 FROM v3_events
 """
 
+# Full-range constant-product backtest, stepping the clamped pool price row by row.
+BACKTEST_CONSTANT_PRODUCT = _PRICE_INDEX_WITH.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+steps AS (
+  SELECT pi.contract, s.scenario, pi.height, pi.timestamp, pi.price AS m, s.x0, s.y0, s.fee_rate AS f,
+    row_number() OVER (PARTITION BY pi.contract, s.scenario ORDER BY pi.height) AS rn
+  FROM price_index pi CROSS JOIN scenarios s
+  WHERE s.model = 'constant_product' AND pi.price IS NOT NULL
+),
+path AS (
+  SELECT contract, scenario, rn, least(greatest(x0 / y0, m / (1 + f)), m * (1 + f)) AS p
+  FROM steps WHERE rn = 1
+  UNION ALL
+  SELECT r.contract, r.scenario, r.rn, least(greatest(path.p, r.m / (1 + r.f)), r.m * (1 + r.f))
+  FROM path JOIN steps r ON r.contract = path.contract AND r.scenario = path.scenario AND r.rn = path.rn + 1
+),
+held AS (
+  SELECT r.contract, r.scenario, r.height, r.timestamp, r.m AS price, r.f, r.rn,
+    sqrt(r.x0 * r.y0) AS ts_k, path.p AS ts_price,
+    sqrt(r.x0 * r.y0) * sqrt(path.p) AS xt, sqrt(r.x0 * r.y0) / sqrt(path.p) AS yt
+  FROM steps r JOIN path USING (contract, scenario, rn)
+),
+fees AS (
+  SELECT *,
+    CASE WHEN rn = 1 THEN 0.0
+         WHEN xt + yt * ts_price <> 0
+         THEN abs(xt - lag(xt) OVER (PARTITION BY contract, scenario ORDER BY rn)) * f / (xt + yt * ts_price)
+    END AS ts_fee
+  FROM held
+)
+SELECT contract, scenario, height, timestamp, price, xt, yt, ts_k, ts_price, ts_fee,
+  product(1 + ts_fee) OVER (PARTITION BY contract, scenario ORDER BY rn
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_fee_cumsum,
+  xt + yt * price AS ts_tv
+FROM fees
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -623,4 +659,5 @@ ORACLES: dict[str, str] = {
     "rolling_price_variance": ROLLING_PRICE_VARIANCE,
     "trailing_fee_apy": TRAILING_FEE_APY,
     "entry_tick": ENTRY_TICK,
+    "backtest_constant_product": BACKTEST_CONSTANT_PRODUCT,
 }
