@@ -629,6 +629,76 @@ SELECT contract, scenario, height, timestamp, price, xt, yt, ts_k, ts_price, ts_
 FROM fees
 """
 
+_FEES_AND_VALUE = """
+fees AS (
+  SELECT *,
+    CASE WHEN rn = 1 THEN 0.0
+         WHEN xt + yt * ts_price <> 0
+         THEN abs(xt - lag(xt) OVER (PARTITION BY contract, scenario ORDER BY rn)) * f / (xt + yt * ts_price)
+    END AS ts_fee
+  FROM held
+)
+SELECT contract, scenario, height, timestamp, price, xt, yt, ts_k, ts_price, ts_fee,
+  product(1 + ts_fee) OVER (PARTITION BY contract, scenario ORDER BY rn
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_fee_cumsum,
+  xt + yt * price AS ts_tv
+FROM fees
+"""
+
+# Flip backtest: all in token0 above the band, all in token1 below it, else unchanged.
+BACKTEST_FIXED_PRICE = _PRICE_INDEX_WITH + """,
+steps AS (
+  SELECT pi.contract, s.scenario, pi.height, pi.timestamp, pi.price AS m, s.x0, s.y0, s.fee_rate AS f,
+    sqrt(pow(1.05, s.tick) * pow(1.05, s.tick + 1)) AS c,
+    row_number() OVER (PARTITION BY pi.contract, s.scenario ORDER BY pi.height) AS rn
+  FROM price_index pi CROSS JOIN scenarios s
+  WHERE s.model = 'fixed_price' AND s.tick IS NOT NULL AND pi.price IS NOT NULL
+),
+sided AS (
+  SELECT *, last_value(CASE WHEN m / (1 + f) > c THEN 1 WHEN m * (1 + f) < c THEN -1 END IGNORE NULLS)
+              OVER (PARTITION BY contract, scenario ORDER BY rn
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS side
+  FROM steps
+),
+held AS (
+  SELECT contract, scenario, height, timestamp, m AS price, f, rn, x0 + y0 * c AS ts_k, c AS ts_price,
+    CASE side WHEN 1 THEN x0 + y0 * c WHEN -1 THEN 0.0 ELSE x0 END AS xt,
+    CASE side WHEN 1 THEN 0.0 WHEN -1 THEN (x0 + y0 * c) / c ELSE y0 END AS yt
+  FROM sided
+),""" + _FEES_AND_VALUE
+
+# Position confined to [1.05^tick, 1.05^(tick+1)], stepping the doubly clamped price row by row.
+BACKTEST_CONCENTRATED = _PRICE_INDEX_WITH.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+params AS (
+  SELECT scenario, x0, y0, fee_rate AS f, pow(1.05, tick) AS l, pow(1.05, tick + 1) AS r,
+    1 - sqrt(pow(1.05, tick)) / sqrt(pow(1.05, tick + 1)) AS qa,
+    x0 / sqrt(pow(1.05, tick + 1)) + y0 * sqrt(pow(1.05, tick)) AS qb
+  FROM scenarios WHERE model = 'concentrated' AND tick IS NOT NULL
+),
+sized AS (
+  SELECT *, (qb + sqrt(qb * qb + 4 * qa * x0 * y0)) / (2 * qa) AS k FROM params
+),
+steps AS (
+  SELECT pi.contract, z.scenario, pi.height, pi.timestamp, pi.price AS m, z.f, z.l, z.r, z.k,
+    pow(z.x0 / z.k + sqrt(z.l), 2) AS p0,
+    row_number() OVER (PARTITION BY pi.contract, z.scenario ORDER BY pi.height) AS rn
+  FROM price_index pi CROSS JOIN sized z WHERE pi.price IS NOT NULL
+),
+path AS (
+  SELECT contract, scenario, rn,
+    least(greatest(least(greatest(p0, m / (1 + f)), m * (1 + f)), l), r) AS p
+  FROM steps WHERE rn = 1
+  UNION ALL
+  SELECT s.contract, s.scenario, s.rn,
+    least(greatest(least(greatest(path.p, s.m / (1 + s.f)), s.m * (1 + s.f)), s.l), s.r)
+  FROM path JOIN steps s ON s.contract = path.contract AND s.scenario = path.scenario AND s.rn = path.rn + 1
+),
+held AS (
+  SELECT s.contract, s.scenario, s.height, s.timestamp, s.m AS price, s.f, s.rn, s.k AS ts_k,
+    path.p AS ts_price, s.k * (sqrt(path.p) - sqrt(s.l)) AS xt, s.k * (1 / sqrt(path.p) - 1 / sqrt(s.r)) AS yt
+  FROM steps s JOIN path USING (contract, scenario, rn)
+),""" + _FEES_AND_VALUE
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -660,4 +730,6 @@ ORACLES: dict[str, str] = {
     "trailing_fee_apy": TRAILING_FEE_APY,
     "entry_tick": ENTRY_TICK,
     "backtest_constant_product": BACKTEST_CONSTANT_PRODUCT,
+    "backtest_fixed_price": BACKTEST_FIXED_PRICE,
+    "backtest_concentrated": BACKTEST_CONCENTRATED,
 }
