@@ -629,7 +629,10 @@ SELECT contract, scenario, height, timestamp, price, xt, yt, ts_k, ts_price, ts_
 FROM fees
 """
 
-_FEES_AND_VALUE = """
+def _fees_and_value(extra: str = "", where: str = "", columns: str | None = None) -> str:
+    """Fees against the previous row, their running product and the value of ``held`` rows."""
+    columns = columns or "price, xt, yt, ts_k, ts_price, ts_fee, ts_fee_cumsum, ts_tv"
+    return f"""
 fees AS (
   SELECT *,
     CASE WHEN rn = 1 THEN 0.0
@@ -637,14 +640,20 @@ fees AS (
          THEN abs(xt - lag(xt) OVER (PARTITION BY contract, scenario ORDER BY rn)) * f / (xt + yt * ts_price)
     END AS ts_fee
   FROM held
+),
+valued AS (
+  SELECT *,
+    product(1 + ts_fee) OVER (PARTITION BY contract, scenario ORDER BY rn
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_fee_cumsum,
+    xt + yt * price AS ts_tv
+  FROM fees
 )
-SELECT contract, scenario, height, timestamp, price, xt, yt, ts_k, ts_price, ts_fee,
-  product(1 + ts_fee) OVER (PARTITION BY contract, scenario ORDER BY rn
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_fee_cumsum,
-  xt + yt * price AS ts_tv
-FROM fees
+SELECT contract, scenario, {extra} height, timestamp, {columns} FROM valued {where}
 """
 
+
+_FEES_AND_VALUE = _fees_and_value()
+
 # Flip backtest: all in token0 above the band, all in token1 below it, else unchanged.
 BACKTEST_FIXED_PRICE = _PRICE_INDEX_WITH + """,
 steps AS (
@@ -699,6 +708,41 @@ held AS (
   FROM steps s JOIN path USING (contract, scenario, rn)
 ),""" + _FEES_AND_VALUE
 
+# Flip backtests at every tick-less fee, entered at each pair's entry tick, for 90 days from 1710000000.
+_FEE_SWEEP_WITH = _PRICE_INDEX_WITH + """,
+ticks AS (
+  SELECT contract, CASE WHEN avg(price) > 0 THEN CAST(floor(ln(avg(price)) / ln(1.05)) AS INTEGER) END AS tick
+  FROM price_index
+  WHERE timestamp > 1710000000 - 604800 AND timestamp < 1710000000 AND price IS NOT NULL
+  GROUP BY contract
+),
+steps AS (
+  SELECT pi.contract, s.scenario, t.tick, pi.height, pi.timestamp, pi.price AS m, s.x0, s.y0, s.fee_rate AS f,
+    sqrt(pow(1.05, t.tick) * pow(1.05, t.tick + 1)) AS c,
+    row_number() OVER (PARTITION BY pi.contract, s.scenario ORDER BY pi.height) AS rn
+  FROM price_index pi JOIN ticks t ON t.contract = pi.contract AND t.tick IS NOT NULL
+  CROSS JOIN scenarios s
+  WHERE s.model = 'fixed_price' AND s.tick IS NULL AND pi.price IS NOT NULL
+    AND pi.timestamp > 1710000000 AND pi.timestamp < 1710000000 + 7776000
+),
+sided AS (
+  SELECT *, last_value(CASE WHEN m / (1 + f) > c THEN 1 WHEN m * (1 + f) < c THEN -1 END IGNORE NULLS)
+              OVER (PARTITION BY contract, scenario ORDER BY rn
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS side
+  FROM steps
+),
+held AS (
+  SELECT contract, scenario, tick, height, timestamp, m AS price, f, rn, x0 + y0 * c AS ts_k, c AS ts_price,
+    CASE side WHEN 1 THEN x0 + y0 * c WHEN -1 THEN 0.0 ELSE x0 END AS xt,
+    CASE side WHEN 1 THEN 0.0 WHEN -1 THEN (x0 + y0 * c) / c ELSE y0 END AS yt
+  FROM sided
+),"""
+
+BACKTEST_FEE_SWEEP = _FEE_SWEEP_WITH + _fees_and_value("tick,")
+
+BACKTEST_TRADES = _FEE_SWEEP_WITH + _fees_and_value(
+    "tick,", "WHERE ts_fee > 0", "price, xt, yt, ts_fee, ts_fee_cumsum, ts_tv")
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -732,4 +776,6 @@ ORACLES: dict[str, str] = {
     "backtest_constant_product": BACKTEST_CONSTANT_PRODUCT,
     "backtest_fixed_price": BACKTEST_FIXED_PRICE,
     "backtest_concentrated": BACKTEST_CONCENTRATED,
+    "backtest_fee_sweep": BACKTEST_FEE_SWEEP,
+    "backtest_trades": BACKTEST_TRADES,
 }
