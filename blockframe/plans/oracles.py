@@ -743,6 +743,85 @@ BACKTEST_FEE_SWEEP = _FEE_SWEEP_WITH + _fees_and_value("tick,")
 BACKTEST_TRADES = _FEE_SWEEP_WITH + _fees_and_value(
     "tick,", "WHERE ts_fee > 0", "price, xt, yt, ts_fee, ts_fee_cumsum, ts_tv")
 
+# Events of every yield market, typed per action (amounts unscaled).
+_MARKET_EVENTS_BODY = f"""
+markets AS (SELECT DISTINCT market_address FROM created),
+mk_typed AS (
+  SELECT v.*,
+    CASE t0
+      WHEN '0xb4c03061fb5b7fed76389d5af8f2e0ddb09f8c70d1333abbb62582835e10accb' THEN 'Mint'
+      WHEN '0x829000a5bc6a12d46e30cdcecd7c56b1efd88f6d7d059da6734a04f3764557c4' THEN 'Swap'
+      WHEN '0x5c0e21d57bb4cf91d8fe238d6f92e2685a695371b19209afcce6217b478f83e1' THEN 'Rate'
+      WHEN '0x4cf25bc1d991c17529c25213d3cc0cda295eeaad5f13f361969b12ea48015f90' THEN 'Burn'
+      WHEN '0x78d61a0c27b13f43911095f9f356f14daa3cd8b125eea1aa22421245e90e813d' THEN 'Rewards'
+      WHEN '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef' THEN 'Transfer'
+      WHEN '0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925' THEN 'Approval'
+    END AS action
+  FROM valid v JOIN markets k ON v.contract = k.market_address
+),
+mk_checked AS (
+  SELECT *,
+    CASE action
+      WHEN 'Mint' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
+           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+      WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
+           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
+           AND {_u128_ok(_w(2))} AND {_u128_ok(_w(3))}
+      WHEN 'Rate' THEN {_has(0)} AND {_i128_ok(_w(0))}
+      WHEN 'Burn' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
+           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+      WHEN 'Rewards' THEN t1 IS NOT NULL AND {_addr_ok(_topic(1))}
+      ELSE t1 IS NOT NULL AND t2 IS NOT NULL AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+    END AS ok
+  FROM mk_typed WHERE action IS NOT NULL
+),
+market_events AS (
+  SELECT height, block_index, contract, tx_hash, action,
+    CASE WHEN action IN ('Swap', 'Transfer', 'Approval') THEN {_addr(_topic(1))} END AS sender,
+    CASE WHEN action IN ('Mint', 'Burn', 'Rewards') THEN {_addr(_topic(1))}
+         WHEN action IN ('Swap', 'Transfer', 'Approval') THEN {_addr(_topic(2))} END AS "to",
+    CASE action WHEN 'Mint' THEN {_i128(_w(0))} WHEN 'Burn' THEN -{_i128(_w(0))} END AS value,
+    CASE action WHEN 'Mint' THEN {_i128(_w(2))} WHEN 'Swap' THEN {_i128(_w(0))}
+                WHEN 'Burn' THEN -{_i128(_w(2))} END AS pt_value,
+    CASE action WHEN 'Mint' THEN {_i128(_w(1))} WHEN 'Swap' THEN {_i128(_w(1))}
+                WHEN 'Burn' THEN -{_i128(_w(1))} END AS tt_value,
+    CASE WHEN action = 'Swap' THEN {_u128(_w(2))} END AS fee1,
+    CASE WHEN action = 'Swap' THEN {_u128(_w(3))} END AS fee2,
+    CASE WHEN action = 'Rate' THEN {_i128(_w(0))} END AS ln_fee_rate
+  FROM mk_checked WHERE ok
+)"""
+
+_MARKET_WITH = f"""
+WITH {VALID_LOGS},
+{_YIELD_MARKETS_BODY},
+{_MARKET_EVENTS_BODY}"""
+
+YIELD_MARKET_EVENTS = f"""{_MARKET_WITH}
+SELECT * FROM market_events
+"""
+
+# Swaps, PT volume, fees, closing implied rate, mints and burns per market and UTC day.
+MARKET_DAILY_METRICS = f"""{_MARKET_WITH},
+m AS ({BLOCK_METRICS}),
+e AS (SELECT v.*, {_UTC_DATE.format("m.timestamp")} AS date FROM market_events v JOIN m ON v.height = m.height)
+SELECT contract, date,
+  count(*) FILTER (WHERE action = 'Swap') AS swap_count,
+  sum(abs(pt_value)) FILTER (WHERE action = 'Swap') AS pt_volume,
+  coalesce(sum(fee1) FILTER (WHERE action = 'Swap'), 0) AS fee_sum,
+  arg_max(ln_fee_rate, (height, block_index)) FILTER (WHERE action = 'Rate') * 1e-18 AS close_ln_implied_rate,
+  count(*) FILTER (WHERE action = 'Mint') AS mints,
+  count(*) FILTER (WHERE action = 'Burn') AS burns
+FROM e GROUP BY 1, 2
+"""
+
+MARKET_IMPLIED_APY_SERIES = f"""{_MARKET_WITH},
+m AS ({BLOCK_METRICS})
+SELECT e.contract, e.height, e.block_index, m.timestamp, e.ln_fee_rate * 1e-18 AS ln_implied_rate,
+  exp(e.ln_fee_rate * 1e-18) - 1 AS implied_apy
+FROM market_events e JOIN m ON e.height = m.height
+WHERE e.action = 'Rate'
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -778,4 +857,7 @@ ORACLES: dict[str, str] = {
     "backtest_concentrated": BACKTEST_CONCENTRATED,
     "backtest_fee_sweep": BACKTEST_FEE_SWEEP,
     "backtest_trades": BACKTEST_TRADES,
+    "yield_market_event_ingest": YIELD_MARKET_EVENTS,
+    "market_daily_metrics": MARKET_DAILY_METRICS,
+    "market_implied_apy_series": MARKET_IMPLIED_APY_SERIES,
 }
