@@ -822,6 +822,38 @@ FROM market_events e JOIN m ON e.height = m.height
 WHERE e.action = 'Rate'
 """
 
+NORMALIZE_LOGS = f"""
+SELECT coalesce(block_number, 0) AS height, coalesce(log_index, 0) AS block_index,
+  lower(address) AS contract, coalesce(transaction_hash, {_ZERO}) AS tx_hash,
+  coalesce(topics[1], {_ZERO}) AS topic0, topics[2] AS topic1, topics[3] AS topic2, topics[4] AS topic3,
+  regexp_extract_all(lower(substr(data, 3)), '.{{64}}') AS words, removed
+FROM chain_logs
+"""
+
+# Block headers, one per number (largest hash), with the next base fee by the EIP-1559 rule.
+FLATTEN_BLOCKS = """
+WITH one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY number ORDER BY hash DESC) AS rn FROM chain_blocks
+  ) WHERE rn = 1
+),
+fee AS (
+  SELECT *, CAST(base_fee_per_gas AS HUGEINT) AS base, gas_limit // 2 AS target FROM one
+)
+SELECT coalesce(number, 0) AS number, hash, parent_hash AS parent,
+  CAST(('0x' || substr(nonce, 3))::UBIGINT AS DECIMAL(20, 0)) AS nonce,
+  state_root, transactions_root, receipts_root, miner, gas_limit, gas_used,
+  CAST(coalesce(base, 0) AS DECIMAL(38, 0)) AS base_fee_per_gas,
+  CAST(CASE WHEN base IS NULL THEN 0
+            WHEN gas_used > target THEN base + greatest(base * (gas_used - target) // target // 8, 1)
+            WHEN gas_used < target THEN base - base * (target - gas_used) // target // 8
+            ELSE base END AS DECIMAL(38, 0)) AS next_base_fee_per_gas,
+  timestamp, mix_hash, difficulty, total_difficulty,
+  CAST(len(uncles) AS BIGINT) AS ommer_count, uncles_hash AS ommer_hash,
+  CAST(len(transactions) AS BIGINT) AS transaction_count
+FROM fee
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -860,4 +892,6 @@ ORACLES: dict[str, str] = {
     "yield_market_event_ingest": YIELD_MARKET_EVENTS,
     "market_daily_metrics": MARKET_DAILY_METRICS,
     "market_implied_apy_series": MARKET_IMPLIED_APY_SERIES,
+    "normalize_logs": NORMALIZE_LOGS,
+    "flatten_blocks": FLATTEN_BLOCKS,
 }
