@@ -854,6 +854,73 @@ SELECT coalesce(number, 0) AS number, hash, parent_hash AS parent,
 FROM fee
 """
 
+_CANDIDATES_BODY = """
+tk AS (SELECT DISTINCT rank, name, lower(address) AS address FROM tokens),
+base_ranks AS (SELECT DISTINCT rank FROM tk ORDER BY rank LIMIT 4),
+candidates AS (
+  SELECT DISTINCT a.name AS name0, a.address AS address0, c.name AS name1, c.address AS address1
+  FROM tk a, tk c
+  WHERE a.address <> c.address
+    AND (a.rank IN (SELECT rank FROM base_ranks) OR c.rank IN (SELECT rank FROM base_ranks))
+)"""
+
+# New pairs of the busiest V2 factory between candidate tokens, not yet on the watchlist.
+DISCOVER_V2_PAIRS = f"""
+WITH {VALID_LOGS},
+{_CANDIDATES_BODY},
+v2_factory AS ({V2_FACTORY.replace(f"WITH {VALID_LOGS}", "", 1)}),
+factory AS (
+  SELECT contract FROM v2_factory GROUP BY contract ORDER BY count(*) DESC, contract ASC LIMIT 1
+)
+SELECT c.name0 || '_' || c.name1 AS name, f.pair AS contract, f.height AS created
+FROM v2_factory f
+JOIN factory USING (contract)
+JOIN candidates c ON lower(f.token0) = c.address0 AND lower(f.token1) = c.address1
+WHERE c.name0 || '_' || c.name1 NOT IN (SELECT name FROM watchlist WHERE dataset = 'v2_pairs')
+"""
+
+# New pools of the busiest V3 factory between candidate tokens, named with fee and spacing.
+DISCOVER_V3_POOLS = f"""
+WITH {VALID_LOGS},
+{_CANDIDATES_BODY},
+{_V3_FACTORY_BODY},
+factory AS (
+  SELECT contract FROM v3_factory GROUP BY contract ORDER BY count(*) DESC, contract ASC LIMIT 1
+),
+named AS (
+  SELECT c.name0 || '_' || c.name1 || '_' || CAST(f.fee AS VARCHAR) || '_' || CAST(f.tick_spacing AS VARCHAR)
+           AS name, f.pair AS contract, f.height AS created
+  FROM v3_factory f
+  JOIN factory USING (contract)
+  JOIN candidates c ON lower(f.token0) = c.address0 AND lower(f.token1) = c.address1
+)
+SELECT * FROM named WHERE name NOT IN (SELECT name FROM watchlist WHERE dataset = 'v3_pools')
+"""
+
+# APY growth factors of each market's curve at creation.
+MARKET_APY_BAND = f"""
+WITH {VALID_LOGS},
+{_YIELD_MARKETS_BODY},
+m AS ({BLOCK_METRICS}),
+t AS (
+  SELECT y.market_address, y.height, y.block_index, m.timestamp, y.pt_name, y.expiry, y.fee_rate,
+    y.scalar, y.anchor, (y.expiry - m.timestamp) / 86400.0 AS d
+  FROM yield_markets y JOIN m ON y.height = m.height
+),
+r AS (
+  SELECT *, CASE WHEN expiry IS NOT NULL AND d > 0 AND scalar * 365 / d <> 0 THEN scalar * 365 / d END AS s
+  FROM t
+),
+b AS (
+  SELECT *, anchor + ln(9) / s AS max_rate, anchor - ln(9) / s AS min_rate FROM r
+)
+SELECT market_address, height, block_index, timestamp, pt_name, expiry, fee_rate, min_rate, max_rate,
+  CASE WHEN min_rate >= 0 THEN pow(min_rate, 365 / d) END AS min_apy,
+  CASE WHEN s IS NOT NULL AND anchor >= 0 THEN pow(anchor, 365 / d) END AS expected_apy,
+  CASE WHEN max_rate >= 0 THEN pow(max_rate, 365 / d) END AS max_apy
+FROM b
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -894,4 +961,7 @@ ORACLES: dict[str, str] = {
     "market_implied_apy_series": MARKET_IMPLIED_APY_SERIES,
     "normalize_logs": NORMALIZE_LOGS,
     "flatten_blocks": FLATTEN_BLOCKS,
+    "discover_v2_pairs": DISCOVER_V2_PAIRS,
+    "discover_v3_pools": DISCOVER_V3_POOLS,
+    "market_apy_band": MARKET_APY_BAND,
 }
