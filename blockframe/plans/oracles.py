@@ -897,8 +897,7 @@ named AS (
 SELECT * FROM named WHERE name NOT IN (SELECT name FROM watchlist WHERE dataset = 'v3_pools')
 """
 
-# APY growth factors of each market's curve at creation.
-MARKET_APY_BAND = f"""
+_APY_BAND_WITH = f"""
 WITH {VALID_LOGS},
 {_YIELD_MARKETS_BODY},
 m AS ({BLOCK_METRICS}),
@@ -913,12 +912,66 @@ r AS (
 ),
 b AS (
   SELECT *, anchor + ln(9) / s AS max_rate, anchor - ln(9) / s AS min_rate FROM r
-)
+),
+band AS (
+  SELECT *,
+    CASE WHEN min_rate >= 0 THEN pow(min_rate, 365 / d) END AS min_apy,
+    CASE WHEN s IS NOT NULL AND anchor >= 0 THEN pow(anchor, 365 / d) END AS expected_apy,
+    CASE WHEN max_rate >= 0 THEN pow(max_rate, 365 / d) END AS max_apy
+  FROM b
+)"""
+
+# APY growth factors of each market's curve at creation.
+MARKET_APY_BAND = f"""{_APY_BAND_WITH}
 SELECT market_address, height, block_index, timestamp, pt_name, expiry, fee_rate, min_rate, max_rate,
-  CASE WHEN min_rate >= 0 THEN pow(min_rate, 365 / d) END AS min_apy,
-  CASE WHEN s IS NOT NULL AND anchor >= 0 THEN pow(anchor, 365 / d) END AS expected_apy,
-  CASE WHEN max_rate >= 0 THEN pow(max_rate, 365 / d) END AS max_apy
-FROM b
+  min_apy, expected_apy, max_apy
+FROM band
+"""
+
+# Quoted APY ranges against the curve parameters of the markets they name.
+CALIBRATE_MARKETS = f"""{_APY_BAND_WITH},
+q AS (
+  SELECT q.pt_name, q.min_apy, q.max_apy, band.market_address, band.scalar, band.anchor,
+    (band.expiry - band.timestamp) / 86400.0 AS delta
+  FROM apy_quotes q LEFT JOIN band ON q.pt_name = band.pt_name
+),
+z AS (
+  SELECT *, pow(1 + min_apy / 100, delta / 365) AS min_rate, pow(1 + max_apy / 100, delta / 365) AS max_rate
+  FROM q
+),
+e AS (SELECT *, (min_rate + max_rate) / 2 AS expected_rate FROM z),
+k AS (
+  SELECT *,
+    CASE WHEN max_rate - min_rate <> 0 THEN ln(9) / ((max_rate - min_rate) / 2) END AS scalar0,
+    CASE WHEN greatest(max_rate - expected_rate, expected_rate - 1) <> 0
+         THEN ln(9) / greatest(max_rate - expected_rate, expected_rate - 1) END AS scalar1
+  FROM e
+),
+a AS (SELECT *, scalar0 / 365 * delta AS scalar0_apy, scalar1 / 365 * delta AS scalar1_apy FROM k)
+SELECT pt_name, min_apy, max_apy, market_address, delta, min_rate, max_rate, expected_rate,
+  scalar0, scalar1, scalar0_apy, scalar1_apy,
+  CASE WHEN expected_rate - 1 <> 0 THEN (anchor - 1) / (expected_rate - 1) END AS test_a,
+  CASE WHEN scalar <> 0 THEN scalar0_apy / scalar END AS test_c0,
+  CASE WHEN scalar <> 0 THEN scalar1_apy / scalar END AS test_c1
+FROM a
+"""
+
+# Every market named token_yyyyMMdd_min_max_fee, without those already on the watchlist.
+DISCOVER_YIELD_MARKETS = f"""{_APY_BAND_WITH},
+parts AS (SELECT *, string_split(pt_name, '-') AS p FROM band),
+named AS (
+  SELECT market_address AS contract, height AS created,
+    replace(
+      CASE WHEN len(p) < 3 THEN '' ELSE array_to_string(p[2:len(p) - 1], '-') END
+      || '_' || strftime(to_timestamp(expiry) AT TIME ZONE 'UTC', '%Y%m%d')
+      || '_' || CAST(CAST(round((min_apy - 1) * 1000) AS BIGINT) AS VARCHAR)
+      || '_' || CAST(CAST(round((max_apy - 1) * 1000) AS BIGINT) AS VARCHAR)
+      || '_' || CAST(CAST(round(fee_rate * 10000) AS BIGINT) AS VARCHAR),
+      '+', 'p') AS name
+  FROM parts
+)
+SELECT name, contract, created FROM named
+WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM watchlist)
 """
 
 ORACLES: dict[str, str] = {
@@ -964,4 +1017,6 @@ ORACLES: dict[str, str] = {
     "discover_v2_pairs": DISCOVER_V2_PAIRS,
     "discover_v3_pools": DISCOVER_V3_POOLS,
     "market_apy_band": MARKET_APY_BAND,
+    "calibrate_markets": CALIBRATE_MARKETS,
+    "discover_yield_markets": DISCOVER_YIELD_MARKETS,
 }
