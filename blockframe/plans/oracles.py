@@ -1019,4 +1019,7 @@ ORACLES: dict[str, str] = {
     "market_apy_band": MARKET_APY_BAND,
     "calibrate_markets": CALIBRATE_MARKETS,
     "discover_yield_markets": DISCOVER_YIELD_MARKETS,
+    # The streaming jobs end with exactly the rows of their batch counterparts.
+    "v2_pair_stream_ingest": V2_PAIR_EVENTS,
+    "block_metrics_stream": BLOCK_METRICS,
 }
