@@ -66,6 +66,33 @@ WHERE t0 = '0x0d3648bd0f6ba80134a33ba9275ac585d9d315f0ad8355cddefde31afa28d0e9'
   AND substr({_w(1)}, 1, 48) = repeat('0', 48) AND substr({_w(1)}, 49, 1) < '8'
 """
 
+_V2_ACTION = """
+CASE t0
+  WHEN '0x1c411e9a96e071241c2f21f7726b17ae89e3cab4c78be50e062b03a9fffbbad1' THEN 'Sync'
+  WHEN '0xd78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822' THEN 'Swap'
+  WHEN '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef' THEN 'Transfer'
+  WHEN '0x4c209b5fc8ad50758f13e2e1088ba56a560dff690a1c6fef26394f4c03821c4f' THEN 'Mint'
+  WHEN '0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925' THEN 'Approval'
+  WHEN '0xdccd412f0b1252819cb1fd330b93224ca42612892bb3f4f789976e6d81936496' THEN 'Burn'
+END"""
+
+_V2_OK = f"""
+CASE action
+  WHEN 'Sync' THEN {_has(1)} AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
+  WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+       AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))} AND {_u128_ok(_w(2))} AND {_u128_ok(_w(3))}
+  WHEN 'Transfer' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(0)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_u128_ok(_w(0))}
+  WHEN 'Mint' THEN t1 IS NOT NULL AND {_has(1)} AND {_addr_ok(_topic(1))}
+       AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
+  WHEN 'Approval' THEN t1 IS NOT NULL AND t2 IS NOT NULL
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+  WHEN 'Burn' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(1)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+       AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
+END"""
+
 _V2_EVENTS_BODY = f"""
 pairs AS (
   SELECT DISTINCT {_addr(_w(0))} AS pair FROM valid
@@ -77,33 +104,12 @@ pairs AS (
 ev AS (SELECT v.* FROM valid v JOIN pairs p ON v.contract = p.pair),
 typed AS (
   SELECT *,
-    CASE t0
-      WHEN '0x1c411e9a96e071241c2f21f7726b17ae89e3cab4c78be50e062b03a9fffbbad1' THEN 'Sync'
-      WHEN '0xd78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822' THEN 'Swap'
-      WHEN '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef' THEN 'Transfer'
-      WHEN '0x4c209b5fc8ad50758f13e2e1088ba56a560dff690a1c6fef26394f4c03821c4f' THEN 'Mint'
-      WHEN '0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925' THEN 'Approval'
-      WHEN '0xdccd412f0b1252819cb1fd330b93224ca42612892bb3f4f789976e6d81936496' THEN 'Burn'
-    END AS action
+    {_V2_ACTION} AS action
   FROM ev
 ),
 checked AS (
   SELECT *,
-    CASE action
-      WHEN 'Sync' THEN {_has(1)} AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
-      WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
-           AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))} AND {_u128_ok(_w(2))} AND {_u128_ok(_w(3))}
-      WHEN 'Transfer' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(0)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_u128_ok(_w(0))}
-      WHEN 'Mint' THEN t1 IS NOT NULL AND {_has(1)} AND {_addr_ok(_topic(1))}
-           AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
-      WHEN 'Approval' THEN t1 IS NOT NULL AND t2 IS NOT NULL
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
-      WHEN 'Burn' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(1)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
-           AND {_u128_ok(_w(0))} AND {_u128_ok(_w(1))}
-    END AS ok
+    {_V2_OK} AS ok
   FROM typed WHERE action IS NOT NULL
 ),
 v2_events AS (
@@ -475,40 +481,46 @@ def _x96(h: str) -> str:
     return f"({_u256_double(h)} * pow(2, -96))"
 
 
+_V3_ACTION = """
+CASE t0
+  WHEN '0x98636036cb66a9c19a37435efc1e90142190214e8abeb821bdba3f2990dd4c95' THEN 'Initialize'
+  WHEN '0xbdbdb71d7860376ba52b25a5028beea23581364a40522f6bcfb86bb1f2dca633' THEN 'Flash'
+  WHEN '0x70935338e69775456a85ddef226c395fb668b63fa0115f5f20610b388e6ca9c0' THEN 'Collect'
+  WHEN '0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67' THEN 'Swap'
+  WHEN '0x7a53080ba414158be7ec69b987b5fb7d07dee101fe85488f0853ae16239d0bde' THEN 'Mint'
+  WHEN '0x0c396cd989a39f4459b5fa1aed6a9a8dcdbc45908acfd67e028cd568da98982c' THEN 'Burn'
+END"""
+
+_V3_OK = f"""
+CASE action
+  WHEN 'Initialize' THEN {_has(1)} AND {_word_ok(_w(0))} AND {_i32_ok(_w(1))}
+  WHEN 'Flash' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
+  WHEN 'Collect' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_w(0))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+       AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+  WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(4)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
+       AND {_word_ok(_w(2))} AND {_i32_ok(_w(4))}
+  WHEN 'Mint' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(3)}
+       AND {_addr_ok(_w(0))} AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+       AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
+  WHEN 'Burn' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
+       AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
+       AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+END"""
+
 # Events of every V3 pool, typed per action with signed amounts.
 _V3_EVENTS_BODY = f"""
 pools AS (SELECT DISTINCT pair FROM v3_factory),
 v3_typed AS (
   SELECT v.*,
-    CASE t0
-      WHEN '0x98636036cb66a9c19a37435efc1e90142190214e8abeb821bdba3f2990dd4c95' THEN 'Initialize'
-      WHEN '0xbdbdb71d7860376ba52b25a5028beea23581364a40522f6bcfb86bb1f2dca633' THEN 'Flash'
-      WHEN '0x70935338e69775456a85ddef226c395fb668b63fa0115f5f20610b388e6ca9c0' THEN 'Collect'
-      WHEN '0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67' THEN 'Swap'
-      WHEN '0x7a53080ba414158be7ec69b987b5fb7d07dee101fe85488f0853ae16239d0bde' THEN 'Mint'
-      WHEN '0x0c396cd989a39f4459b5fa1aed6a9a8dcdbc45908acfd67e028cd568da98982c' THEN 'Burn'
-    END AS action
+    {_V3_ACTION} AS action
   FROM valid v JOIN pools p ON v.contract = p.pair
 ),
 v3_checked AS (
   SELECT *,
-    CASE action
-      WHEN 'Initialize' THEN {_has(1)} AND {_word_ok(_w(0))} AND {_i32_ok(_w(1))}
-      WHEN 'Flash' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
-      WHEN 'Collect' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_w(0))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
-           AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
-      WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(4)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
-           AND {_word_ok(_w(2))} AND {_i32_ok(_w(4))}
-      WHEN 'Mint' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(3)}
-           AND {_addr_ok(_w(0))} AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
-           AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))} AND {_i128_ok(_w(3))}
-      WHEN 'Burn' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(2)}
-           AND {_addr_ok(_topic(1))} AND {_i32_ok(_topic(2))} AND {_i32_ok(_topic(3))}
-           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
-    END AS ok
+    {_V3_OK} AS ok
   FROM v3_typed WHERE action IS NOT NULL
 ),
 v3_events AS (
@@ -743,36 +755,42 @@ BACKTEST_FEE_SWEEP = _FEE_SWEEP_WITH + _fees_and_value("tick,")
 BACKTEST_TRADES = _FEE_SWEEP_WITH + _fees_and_value(
     "tick,", "WHERE ts_fee > 0", "price, xt, yt, ts_fee, ts_fee_cumsum, ts_tv")
 
+_MARKET_ACTION = """
+CASE t0
+  WHEN '0xb4c03061fb5b7fed76389d5af8f2e0ddb09f8c70d1333abbb62582835e10accb' THEN 'Mint'
+  WHEN '0x829000a5bc6a12d46e30cdcecd7c56b1efd88f6d7d059da6734a04f3764557c4' THEN 'Swap'
+  WHEN '0x5c0e21d57bb4cf91d8fe238d6f92e2685a695371b19209afcce6217b478f83e1' THEN 'Rate'
+  WHEN '0x4cf25bc1d991c17529c25213d3cc0cda295eeaad5f13f361969b12ea48015f90' THEN 'Burn'
+  WHEN '0x78d61a0c27b13f43911095f9f356f14daa3cd8b125eea1aa22421245e90e813d' THEN 'Rewards'
+  WHEN '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef' THEN 'Transfer'
+  WHEN '0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925' THEN 'Approval'
+END"""
+
+_MARKET_OK = f"""
+CASE action
+  WHEN 'Mint' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
+       AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+  WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
+       AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
+       AND {_u128_ok(_w(2))} AND {_u128_ok(_w(3))}
+  WHEN 'Rate' THEN {_has(0)} AND {_i128_ok(_w(0))}
+  WHEN 'Burn' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
+       AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
+  WHEN 'Rewards' THEN t1 IS NOT NULL AND {_addr_ok(_topic(1))}
+  ELSE t1 IS NOT NULL AND t2 IS NOT NULL AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
+END"""
+
 # Events of every yield market, typed per action (amounts unscaled).
 _MARKET_EVENTS_BODY = f"""
 markets AS (SELECT DISTINCT market_address FROM created),
 mk_typed AS (
   SELECT v.*,
-    CASE t0
-      WHEN '0xb4c03061fb5b7fed76389d5af8f2e0ddb09f8c70d1333abbb62582835e10accb' THEN 'Mint'
-      WHEN '0x829000a5bc6a12d46e30cdcecd7c56b1efd88f6d7d059da6734a04f3764557c4' THEN 'Swap'
-      WHEN '0x5c0e21d57bb4cf91d8fe238d6f92e2685a695371b19209afcce6217b478f83e1' THEN 'Rate'
-      WHEN '0x4cf25bc1d991c17529c25213d3cc0cda295eeaad5f13f361969b12ea48015f90' THEN 'Burn'
-      WHEN '0x78d61a0c27b13f43911095f9f356f14daa3cd8b125eea1aa22421245e90e813d' THEN 'Rewards'
-      WHEN '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef' THEN 'Transfer'
-      WHEN '0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925' THEN 'Approval'
-    END AS action
+    {_MARKET_ACTION} AS action
   FROM valid v JOIN markets k ON v.contract = k.market_address
 ),
 mk_checked AS (
   SELECT *,
-    CASE action
-      WHEN 'Mint' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
-           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
-      WHEN 'Swap' THEN t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(3)}
-           AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))}
-           AND {_u128_ok(_w(2))} AND {_u128_ok(_w(3))}
-      WHEN 'Rate' THEN {_has(0)} AND {_i128_ok(_w(0))}
-      WHEN 'Burn' THEN t1 IS NOT NULL AND {_has(2)} AND {_addr_ok(_topic(1))}
-           AND {_i128_ok(_w(0))} AND {_i128_ok(_w(1))} AND {_i128_ok(_w(2))}
-      WHEN 'Rewards' THEN t1 IS NOT NULL AND {_addr_ok(_topic(1))}
-      ELSE t1 IS NOT NULL AND t2 IS NOT NULL AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))}
-    END AS ok
+    {_MARKET_OK} AS ok
   FROM mk_typed WHERE action IS NOT NULL
 ),
 market_events AS (
@@ -974,6 +992,66 @@ SELECT name, contract, created FROM named
 WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM watchlist)
 """
 
+_PAIR_CREATED_OK = f"""(t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(1)}
+  AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_addr_ok(_w(0))}
+  AND substr({_w(1)}, 1, 48) = repeat('0', 48) AND substr({_w(1)}, 49, 1) < '8')"""
+
+_POOL_CREATED_OK = f"""(t1 IS NOT NULL AND t2 IS NOT NULL AND t3 IS NOT NULL AND {_has(1)}
+  AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))} AND {_addr_ok(_w(1))}
+  AND substr({_topic(3)}, 1, 56) = repeat('0', 56) AND substr({_w(0)}, 1, 56) = repeat('0', 56))"""
+
+_MARKET_CREATED_OK = f"""(t1 IS NOT NULL AND t2 IS NOT NULL AND {_has(2)}
+  AND {_addr_ok(_topic(1))} AND {_addr_ok(_topic(2))})"""
+
+# Every distinct raw log that no decoder accepts, with the first reason that applies.
+LOG_REJECTS = f"""
+WITH {VALID_LOGS},
+{_V2_EVENTS_BODY},
+{_V3_FACTORY_BODY},
+{_YIELD_MARKETS_BODY},
+kinds AS (
+  SELECT contract, CASE min(pr) WHEN 1 THEN 'v2' WHEN 2 THEN 'v3' ELSE 'market' END AS kind
+  FROM (SELECT pair AS contract, 1 AS pr FROM pairs
+        UNION ALL SELECT pair, 2 FROM v3_factory
+        UNION ALL SELECT market_address, 3 FROM created)
+  GROUP BY contract
+),
+rj_rows AS (
+  SELECT d.block_number AS height, d.log_index AS block_index, lower(d.address) AS contract,
+    d.transaction_hash AS tx_hash, lower(coalesce(d.topics[1], {_ZERO})) AS t0,
+    lower(d.topics[2]) AS t1, lower(d.topics[3]) AS t2, lower(d.topics[4]) AS t3,
+    lower(d.data) AS data, d.removed, k.kind
+  FROM (SELECT DISTINCT * FROM chain_logs) d LEFT JOIN kinds k ON lower(d.address) = k.contract
+),
+rj_typed AS (
+  SELECT *, CASE kind WHEN 'v2' THEN {_V2_ACTION} WHEN 'v3' THEN {_V3_ACTION}
+                      WHEN 'market' THEN {_MARKET_ACTION} END AS action
+  FROM rj_rows
+),
+rj_checked AS (
+  SELECT *, CASE kind WHEN 'v2' THEN {_V2_OK} WHEN 'v3' THEN {_V3_OK} WHEN 'market' THEN {_MARKET_OK} END AS ok
+  FROM rj_typed
+),
+rj AS (
+  SELECT height, block_index, contract, tx_hash, t0 AS topic0,
+    CASE WHEN height IS NULL THEN 'pending'
+         WHEN removed IS NOT DISTINCT FROM true THEN 'removed'
+         WHEN NOT regexp_full_match(data, '0x([0-9a-f]{{64}})*') THEN 'malformed'
+         WHEN t0 = '0x0d3648bd0f6ba80134a33ba9275ac585d9d315f0ad8355cddefde31afa28d0e9'
+           THEN CASE WHEN NOT {_PAIR_CREATED_OK} THEN 'undecodable' END
+         WHEN t0 = '0x783cca1c0412dd0d695e784568c96da2e9c22ff989357a2e8b1d9b2b4e6b7118'
+           THEN CASE WHEN NOT {_POOL_CREATED_OK} THEN 'undecodable' END
+         WHEN t0 = '0xae811fae25e2770b6bd1dcb1475657e8c3a976f91d1ebf081271db08eef920af'
+           THEN CASE WHEN NOT {_MARKET_CREATED_OK} THEN 'undecodable' END
+         WHEN kind IS NULL THEN 'untracked'
+         WHEN action IS NULL THEN 'unknown_topic'
+         WHEN NOT ok THEN 'undecodable'
+    END AS reason
+  FROM rj_checked
+)
+SELECT * FROM rj WHERE reason IS NOT NULL
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -1019,6 +1097,7 @@ ORACLES: dict[str, str] = {
     "market_apy_band": MARKET_APY_BAND,
     "calibrate_markets": CALIBRATE_MARKETS,
     "discover_yield_markets": DISCOVER_YIELD_MARKETS,
+    "log_rejects": LOG_REJECTS,
     # The streaming jobs end with exactly the rows of their batch counterparts.
     "v2_pair_stream_ingest": V2_PAIR_EVENTS,
     "block_metrics_stream": BLOCK_METRICS,
