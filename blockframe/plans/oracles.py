@@ -1052,6 +1052,29 @@ rj AS (
 SELECT * FROM rj WHERE reason IS NOT NULL
 """
 
+def _last(column: str) -> str:
+    """The day's last non-null value of a column by (height, block_index), a null index first."""
+    name = column.strip('"')
+    return f"arg_max({column}, (height, coalesce(block_index, -9223372036854775807))) AS {name}_last"
+
+
+# V3 pool events rolled up to UTC days: means of the doubles, last value of every column.
+DAILY_INFERRED_METRICS = f"""{_V3_WITH},
+m AS ({BLOCK_METRICS}),
+e AS (
+  SELECT v.*, coalesce(m.timestamp, v.height * 15 + 1438269973) AS timestamp
+  FROM v3_events v LEFT JOIN m ON v.height = m.height
+)
+SELECT {_UTC_DATE.format("timestamp")} AS date,
+  avg(value) AS value_mean, avg(amount0) AS amount0_mean, avg(amount1) AS amount1_mean,
+  avg(fee0) AS fee0_mean, avg(fee1) AS fee1_mean, avg(price) AS price_mean,
+  {", ".join(_last(c) for c in ("height", "block_index", "contract", "tx_hash", "action", "sender",
+                                '"to"', "tick_lower", "tick_upper", "value", "amount0", "amount1",
+                                "fee0", "fee1", "price", "timestamp"))}
+FROM e WHERE timestamp > 0
+GROUP BY 1
+"""
+
 ORACLES: dict[str, str] = {
     "v2_factory_ingest": V2_FACTORY,
     "v2_pair_ingest": V2_PAIR_EVENTS,
@@ -1098,6 +1121,7 @@ ORACLES: dict[str, str] = {
     "calibrate_markets": CALIBRATE_MARKETS,
     "discover_yield_markets": DISCOVER_YIELD_MARKETS,
     "log_rejects": LOG_REJECTS,
+    "daily_inferred_metrics": DAILY_INFERRED_METRICS,
     # The streaming jobs end with exactly the rows of their batch counterparts.
     "v2_pair_stream_ingest": V2_PAIR_EVENTS,
     "block_metrics_stream": BLOCK_METRICS,
