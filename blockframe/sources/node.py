@@ -20,7 +20,7 @@ Two Spark data sources and one distributed lookup:
   ``mapInPandas``.  A market with any failed call gets no row.
 
 Rows come out in the declared raw-table schemas, so every job of the library
-reads node output and stored Parquet alike.  The driver only plans the
+reads node output and stored Parquet alike.  Spark's driver only plans the
 partitions; all node traffic happens in tasks, in batched requests.
 
 The node is the ``node`` option (an ``http(s)`` JSON-RPC address).  The
