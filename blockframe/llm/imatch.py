@@ -19,7 +19,7 @@ from blockframe.llm.shared import words
 CLASSES = 1 << 20
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.2
 #: Part k of the fingerprint takes one in so many terms of the lexicon.
-DENSITIES = tuple(2 ** (4 + k % 6) for k in range(32))
+DENSITIES = tuple(2 ** (4 + k % 6) for k in range(16))
 
 
 def _terms(text: Column) -> Column:
@@ -40,7 +40,7 @@ def lexicon(docs: DataFrame, text: str = "text", least_share: float = LEAST_SHAR
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """32 parts of 8 hexadecimal digits; a part without terms is all zeros, and so are all of a null text."""
+    """16 parts of 8 hexadecimal digits; a part without terms is all zeros, and so are all of a null text."""
     bit = lambda t: F.getbit(F.get(lexicon, F.floor(F.pmod(t, F.lit(CLASSES)) / 64).cast("int")), F.pmod(t, F.lit(64)).cast("int"))
     telling = F.sort_array(F.filter(_terms(text), lambda t: bit(t) == 1))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from blockframe.llm.questions import BLOCKS, answered, ask, heard, with_shard
+from blockframe.llm.questions import BLOCKS, answered, ask, asked, heard, with_shard
 from blockframe.llm.rolling import SubstringHashes, mix
 from blockframe.session import ship_package
 
@@ -103,7 +103,7 @@ def score(docs: DataFrame, train: str, id: str = "doc_id", text: str = "text",
         return ask(docs["shard"][0].as_py(), n, 1, arcs.keys, arcs.learned(docs["train"].to_numpy()))
 
     def totals(blocks: pa.Table) -> pa.Table:
-        keys, counts = np.concatenate([np.frombuffer(x.as_py(), np.uint64).reshape(2, -1) for x in blocks["data"]], axis=1)
+        keys, counts = np.concatenate(asked(blocks, 2), axis=1)
         word = (keys & _ONE == 1) & (counts > 0)
         return pa.table({"tokens": [int(counts[word].sum())], "words": [len(np.unique(keys[word]))]})
 
@@ -126,8 +126,8 @@ def score(docs: DataFrame, train: str, id: str = "doc_id", text: str = "text",
     out = f"id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, train_words long, base_score double, score double"
     names = ["id", "trained", "n_tokens", "n_known", "train_tokens", "train_words", "base_score", "score"]
     empty = pa.table({c: [] for c in names})
-    asked = shards.applyInArrow(questions, BLOCKS)
-    corpus = asked.groupBy("range").applyInArrow(totals, "tokens long, words long").agg(
+    questioned = shards.applyInArrow(questions, BLOCKS)
+    corpus = questioned.groupBy("range").applyInArrow(totals, "tokens long, words long").agg(
         F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")))
-    answers = answered(asked, 2, _summed).withColumn("corpus", corpus.scalar()).select("*", "corpus.*").drop("corpus")
+    answers = answered(questioned, 2, _summed).withColumn("corpus", corpus.scalar()).select("*", "corpus.*").drop("corpus")
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(traverse, out).withColumnRenamed("id", id)

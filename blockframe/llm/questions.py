@@ -21,28 +21,48 @@ BLOCKS = "shard int, range int, level int, data binary"
 _ARROW = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("level", pa.int32()), ("data", pa.binary())])
 
 
+#: Shards per piece of a shuffle; smaller shards need less memory in a task and even out its work.
+_FINER = 4
+
+
 def with_shard(df: DataFrame, key: Column) -> tuple[DataFrame, int]:
-    """``df`` with the column ``shard``, which rows of equal ``key`` share, and the number of shards."""
+    """``df`` with the column ``shard``, which rows of equal ``key`` share, and the number of key ranges to use."""
     n = partitions(df.sparkSession)
-    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(n)).cast("int")), n
+    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(_FINER * n)).cast("int")), n
+
+
+def _packed(keys: np.ndarray, facts: list[np.ndarray]) -> bytes:
+    """Steps between keys, and facts, with bytes of equal weight side by side, which compresses well."""
+    return np.stack([np.diff(keys, prepend=np.zeros(1, np.uint64)), *facts]).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    numbers = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(columns, -1)
+    np.cumsum(numbers[0], out=numbers[0])
+    return numbers
 
 
 def ask(shard: int, ranges: int, level: int, keys: np.ndarray, *facts: np.ndarray) -> pa.Table:
     """Blocks of sorted 64-bit ``keys`` with 64-bit ``facts`` about each, one block per key range."""
     cuts = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(ranges)], np.uint64))
     pieces = list(zip(cuts, [*cuts[1:], len(keys)]))
-    data = [b"".join(x[a:b].tobytes() for x in (keys, *facts)) for a, b in pieces]
-    full = [i for i, x in enumerate(data) if x]
+    full = [i for i, (a, b) in enumerate(pieces) if a < b]
+    data = [_packed(keys[a:b], [x[a:b] for x in facts]) for a, b in pieces if a < b]
     return pa.table([pa.array([shard] * len(full), pa.int32()), pa.array(full, pa.int32()),
-                     pa.array([level] * len(full), pa.int32()), pa.array([data[i] for i in full], pa.binary())],
+                     pa.array([level] * len(full), pa.int32()), pa.array(data, pa.binary())],
                     schema=_ARROW)
 
 
+def asked(blocks: pa.Table, columns: int) -> list[np.ndarray]:
+    """The keys and facts of each block."""
+    return [_unpacked(x.as_py(), columns) for x in blocks["data"]]
+
+
 def answered(questions: DataFrame, columns: int, answer: Callable[..., np.ndarray]) -> DataFrame:
     """Answer all blocks: ``answer`` gets ``columns`` 64-bit arrays of one range and returns one array."""
 
     def reply(blocks: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64).reshape(columns, -1) for x in blocks["data"]]
+        parts = asked(blocks, columns)
         said = answer(*np.concatenate(parts, axis=1))
         ends = np.cumsum([x.shape[1] for x in parts])
         data = [x.tobytes() for x in np.split(said, ends[:-1])]

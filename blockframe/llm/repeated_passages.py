@@ -5,7 +5,7 @@ the same one) is removed; overlapping ones merge.  The work is that of a sorted
 100 bytes, induced from a sample of suffixes instead of sorting them all:
 
 1. Each 100-byte window names one *sampled* suffix inside it, the one whose first bytes hash lowest.
-   Equal windows name the same suffix at the same offset, so only about one suffix in forty is sorted.
+   Equal windows name the same suffix at the same offset, so only about one suffix in thirty is sorted.
 2. Suffix tuples (first bytes, surroundings, document) are dealt out by range and sorted there.
    Equal surroundings settle all windows that name the suffix at once.
 3. Windows between a shared beginning and differing surroundings are induced from their own bytes,
@@ -30,7 +30,7 @@ from blockframe.llm.rolling import SubstringHashes, mix
 from blockframe.session import ship_package
 
 LENGTH = 100
-_BEGINNING = 20
+_BEGINNING = 44
 _STEP = 1 << 19
 _LAST = np.uint64(2**64 - 1)
 _NEW, _SEEN, _MIXED = 0, 1, 2
@@ -53,9 +53,10 @@ class _Shard:
     def __init__(self, docs: pa.Table, length: int):
         order = pc.sort_indices(docs, sort_keys=[("id", "ascending"), ("text", "ascending")])
         self.docs, self.length = docs.take(order), length
-        self.texts = [(x or "").encode() for x in self.docs["text"].to_pylist()]
-        self.data = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.ends = np.cumsum([len(x) for x in self.texts], dtype=np.int64)
+        texts = pc.fill_null(self.docs["text"], "").cast(pa.large_string()).combine_chunks()
+        cuts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[cuts[0]:cuts[-1]]
+        self.starts, self.ends = cuts[:-1] - cuts[0], cuts[1:] - cuts[0]
         ids = pc.fill_null(self.docs["id"], 2**63 - 1).to_numpy().astype(np.int64)
         self.ids = ids.view(np.uint64) ^ np.uint64(1 << 63)  # keeps the order of signed numbers
 
@@ -69,7 +70,7 @@ class _Shard:
         inside = np.ones(count, bool)
         for k in range(np.searchsorted(self.ends, at, "right"), len(self.ends)):
             end = self.ends[k]
-            start = max(end - len(self.texts[k]), end - self.length + 1)
+            start = max(self.starts[k], end - self.length + 1)
             if start >= at + count:
                 break
             inside[max(0, start - at):end - at] = False
@@ -90,7 +91,8 @@ class _Shard:
             start, last = np.flatnonzero(new[:-1] & inside), np.flatnonzero(new[1:] & inside)
             suffix = named[start]
             shape = ((suffix - start) << 32 | (last - start)).astype(np.uint64)
-            found.append((start + at, last + at, begins[suffix], mix(second(start, last + self.length) ^ mix(shape))))
+            # the lowest hashes were chosen, so they are spread again
+            found.append((start + at, last + at, mix(begins[suffix]), mix(second(start, last + self.length) ^ mix(shape))))
         return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
 
     def windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,17 +187,17 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
         change = np.zeros(len(shard.data) + 1, np.int32)
         np.add.at(change, np.concatenate([start, own[seen]]), 1)
         np.add.at(change, np.concatenate([last, own[seen]]) + length, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], out=change[:-1]) > 0
         kept, removed, spans = [], [], []
-        for end, x in zip(shard.ends, shard.texts):
-            mask = gone[end - len(x):end]
+        for start, end in zip(shard.starts, shard.ends):
+            mask = gone[start:end]
             removed.append(int(mask.sum()))
             spans.append(int(np.count_nonzero(mask[1:] & ~mask[:-1]) + mask[:1].sum()))
-            kept.append(shard.data[end - len(x):end][~mask].tobytes() if removed[-1] else x)
-        sizes = pa.array([len(x) for x in shard.texts], pa.int64())
-        return pa.table({"row": shard.docs["row"], "n_bytes": sizes, "n_removed": pa.array(removed, pa.int64()),
+            left = shard.data[start:end][~mask].tobytes()
+            kept.append(left.decode(errors="ignore") if as_text else left)
+        return pa.table({"row": shard.docs["row"], "n_bytes": shard.ends - shard.starts, "n_removed": pa.array(removed, pa.int64()),
                          "n_spans": pa.array(spans, pa.int64()),
-                         "kept": pa.array([x.decode(errors="ignore") for x in kept] if as_text else kept)})
+                         "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
 
     shards = frame.groupBy("shard")
     sampled = answered(shards.applyInArrow(suffixes, BLOCKS), 3, _sorted_tuples)
