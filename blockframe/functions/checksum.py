@@ -93,7 +93,8 @@ def checksum_addresses(addresses: pd.Series) -> pd.Series:
         nibbles = digest.hex()
         mapping[a] = "0x" + "".join(
             ch.upper() if ch in "abcdef" and int(nibbles[i], 16) >= 8 else ch for i, ch in enumerate(body))
-    return lower.map(mapping)
+    # an all-null batch would map to floats
+    return lower.map(mapping).astype(object)
 
 
 @F.pandas_udf(StringType())

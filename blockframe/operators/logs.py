@@ -10,7 +10,7 @@ which also collapses exact repeats).
 from __future__ import annotations
 
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 
 from blockframe.functions import words as W
 from blockframe.operators import decode as D
@@ -36,7 +36,7 @@ def normalize_logs(raw: DataFrame) -> DataFrame:
         F.get(topics, 1).alias("topic1"),
         F.get(topics, 2).alias("topic2"),
         F.get(topics, 3).alias("topic3"),
-        F.regexp_extract_all(F.lower(F.substring(F.col("data"), 3, 1 << 30)), F.lit("(.{64})"), 1)
+        F.regexp_extract_all(F.lower(F.expr("substring(data, 3)")), F.lit("(.{64})"), 1)
         .alias("words"),
         F.col("removed"),
     )
@@ -86,6 +86,21 @@ def valid_logs(raw: DataFrame) -> DataFrame:
     return prepare(one_per_position(live_logs(raw)))
 
 
+def valid_logs_of(raw: DataFrame, topic: str) -> DataFrame:
+    """Valid logs of one event, without shuffling the others.
+
+    Only that event's logs are read whole.  A log loses its chain position to a
+    live one of larger hash, which a scan of positions and hashes finds.
+    """
+    live = live_logs(raw)
+    own = one_per_position(live.where(F.lower(F.get(F.col("topics"), 0)) == topic))
+    rival = live.select(F.col("block_number").alias("_height"), F.col("log_index").alias("_index"),
+                        F.col("transaction_hash").alias("_hash"))
+    beaten = (F.col("block_number") == F.col("_height")) & (F.col("log_index") == F.col("_index")) & (
+        F.coalesce("_hash", F.lit("")) > F.coalesce("transaction_hash", F.lit("")))
+    return prepare(own.join(rival, beaten, "left_anti"))
+
+
 def accepted(valid: DataFrame) -> DataFrame:
     """Valid logs whose data is whole words."""
     return valid.where(F.col("well_formed"))
@@ -147,6 +162,11 @@ def yield_market_events(valid: DataFrame, markets: DataFrame | None = None) -> D
 KINDS = {"v2": L.V2_PAIR, "v3": L.V3_POOL, "market": L.MARKET}
 
 
+def raw_log(raw: DataFrame) -> Column:
+    """A hash over all columns of a raw log."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in sorted(raw.columns)])
+
+
 def emitter_kinds(valid: DataFrame) -> DataFrame:
     """(contract, kind) for every pair, pool and market a creation names."""
     v2 = v2_pairs_created(valid).select(F.col("pair").alias("contract"), F.lit(1).alias("_p"))
@@ -160,13 +180,15 @@ def emitter_kinds(valid: DataFrame) -> DataFrame:
 
 
 def log_rejects(raw: DataFrame, valid: DataFrame | None = None,
-                kinds: DataFrame | None = None) -> DataFrame:
+                kinds: DataFrame | None = None, with_log: bool = False) -> DataFrame:
     """Every distinct raw log that no decoding job accepts, with its reason.
 
     Reasons, first match wins: ``pending``, ``removed``, ``malformed``,
     ``untracked``, ``unknown_topic``, ``undecodable``.  ``kinds`` (contract,
     kind) may be given when the tracked emitters are known from elsewhere,
-    as in incremental runs that see only part of the logs.
+    as in incremental runs that see only part of the logs.  ``with_log`` adds
+    ``log``, a hash of the whole raw log, which tells apart rejects that are
+    alike in all columns shown.
     """
     valid = valid_logs(raw) if valid is None else valid
     kinds = emitter_kinds(valid) if kinds is None else kinds
@@ -185,6 +207,7 @@ def log_rejects(raw: DataFrame, valid: DataFrame | None = None,
         data.alias("data"),
         data.rlike("^0x([0-9a-f]{64})*$").alias("well_formed"),
         F.col("removed"),
+        raw_log(raw).alias("log"),
     )
     rows = rows.join(kinds, "contract", "left")
     topic0 = F.col("topic0")
@@ -212,7 +235,7 @@ def log_rejects(raw: DataFrame, valid: DataFrame | None = None,
     out = None
     for cond, reason in branches:
         part = rows.where(cond).select("height", "block_index", "contract", "tx_hash", "topic0",
-                                       reason.alias("reason"))
+                                       reason.alias("reason"), *(["log"] if with_log else []))
         out = part if out is None else out.unionByName(part)
     return (out
             .where(F.col("reason").isNotNull()))

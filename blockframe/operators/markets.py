@@ -74,8 +74,10 @@ def market_names(band: DataFrame) -> DataFrame:
     token = F.when(F.col("pt_name").isNull(), F.lit(None)).when(n < 3, F.lit("")).otherwise(
         F.array_join(F.slice(parts, F.lit(2), F.greatest(n - 2, F.lit(1))), "-"))
     day = F.date_format(F.date_from_unix_date(F.floor(F.col("expiry") / F.lit(DAY)).cast("int")), "yyyyMMdd")
-    lo = F.round((F.col("min_apy") - F.lit(1.0)) * F.lit(1000.0)).cast("bigint").cast("string")
-    hi = F.round((F.col("max_apy") - F.lit(1.0)) * F.lit(1000.0)).cast("bigint").cast("string")
+    # markets created close to expiry have APYs beyond any integer type; past 38 digits the name is null
+    whole = lambda x: F.round(x).try_cast("decimal(38,0)").cast("string")
+    lo = whole((F.col("min_apy") - F.lit(1.0)) * F.lit(1000.0))
+    hi = whole((F.col("max_apy") - F.lit(1.0)) * F.lit(1000.0))
     fee = F.round(F.col("fee_rate") * F.lit(10000.0)).cast("bigint").cast("string")
     name = F.concat(token, F.lit("_"), day, F.lit("_"), lo, F.lit("_"), hi, F.lit("_"), fee)
     return band.withColumn("name", F.replace(name, F.lit("+"), F.lit("p")))

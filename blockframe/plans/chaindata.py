@@ -7,8 +7,8 @@ written once per instance (see ``valid``).
 
 Jobs that read the price index many times over (rolling statistics and the
 backtests, whose running scans reference their input several times) use
-``stored_price_index`` instead: the pair state is written per pair and the
-price index once into this run's folder under the shared checkpoint folder,
+``stored_price_index`` instead: the pair state and the price index are written
+once into this run's folder under the shared checkpoint folder,
 so their plans start from Parquet rather than repeating the decoding lineage,
 and a lost executor costs a re-read instead of a re-decode.
 """
@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.operators import chain, logs, pools
+from blockframe.operators import layouts as L
 from blockframe.operators.markets import enrich_markets
 from blockframe.session import read_table, run_dir, ship_package
 from blockframe.sources import storage
@@ -53,7 +54,7 @@ class ChainData:
     def valid(self) -> DataFrame:
         """Valid logs, written once per run and read back.
 
-        Every decoder reads this table with its own topic filter and columns;
+        Every event decoder reads this table with its own topic filter and columns;
         from stored Parquet each of those is a pruned scan with the topic
         pushed down, where the lazy plan would repeat the raw scan and the
         deduplicating shuffle once per event layout.
@@ -62,17 +63,23 @@ class ChainData:
         logs.valid_logs(self.raw_logs).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _creations(self, decode, topic: str) -> DataFrame:
+        """One kind of creation event, written once: it is small, and event decoders join it many times."""
+        path = os.path.join(run_dir(self.spark, "creations"), "created")
+        decode(logs.valid_logs_of(self.raw_logs, topic)).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def v2_pairs(self) -> DataFrame:
-        return logs.v2_pairs_created(self.valid)
+        return self._creations(logs.v2_pairs_created, L.PAIR_CREATED)
 
     @cached_property
     def v3_pools(self) -> DataFrame:
-        return logs.v3_pools_created(self.valid)
+        return self._creations(logs.v3_pools_created, L.POOL_CREATED)
 
     @cached_property
     def markets_created(self) -> DataFrame:
-        return logs.yield_markets_created(self.valid)
+        return self._creations(logs.yield_markets_created, L.CREATE_NEW_MARKET)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -94,6 +101,11 @@ class ChainData:
     def rejects(self) -> DataFrame:
         return logs.log_rejects(self.raw_logs, self.valid)
 
+    @cached_property
+    def stored_rejects(self) -> DataFrame:
+        """Rejects with the hash of their raw log, as range tables keep them."""
+        return logs.log_rejects(self.raw_logs, self.valid, with_log=True)
+
     # Blocks
     @cached_property
     def block_metrics(self) -> DataFrame:
@@ -116,7 +128,7 @@ class ChainData:
     def stored_price_index(self) -> DataFrame:
         out = run_dir(self.spark, "price_index")
         state_path = os.path.join(out, "pair_block_state")
-        storage.write_per_key(self.pair_state, state_path, "contract")
+        self.pair_state.write.parquet(state_path)
         state = self.spark.read.parquet(state_path)
         index_path = os.path.join(out, "pair_price_index")
         pools.pair_price_index(state, self.times).write.mode("overwrite").parquet(index_path)

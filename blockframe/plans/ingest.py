@@ -1,10 +1,10 @@
 """Ingest jobs: decode, quarantine rejects, store by height range, checkpoint.
 
-Every job is resumable: it reads its checkpoint (the next height to read),
-decodes only newer logs, merges them into the range table (so a partly
-filled range is completed, never duplicated), and advances the checkpoint
-only after the write succeeded.  Rerunning a job over the same input leaves
-the stored rows unchanged.
+Every job can run again into the same folder, over the same logs or with more of them: new
+rows are merged into the stored ranges, a larger transaction hash takes over a chain position, and
+logs that arrive late, at stored heights too, are never skipped.  The checkpoint (the next height to
+fetch from a node) is saved after the rows; it tells a node source where to go on and never filters logs
+that are already here.
 """
 
 from __future__ import annotations
@@ -14,47 +14,58 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from blockframe.operators import chain
+from blockframe.operators import chain, logs, tracking
 from blockframe.plans.chaindata import ChainData
 from blockframe.sources import storage
 
 EVENT_KEY = ("height", "block_index")
-REJECT_KEY = ("height", "block_index", "contract", "tx_hash", "topic0", "reason")
-
-
-def _since(df: DataFrame, checkpoint: int | None) -> DataFrame:
-    return df if checkpoint is None else df.where(F.col("height") >= F.lit(checkpoint))
+REJECT_KEY = ("height", "log")
 
 
 def store_rejects(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> str:
     """Merge the rejects table (reason per rejected log) into ``out``.
 
-    Pending logs have no height; their range index is null, which Spark keeps
-    in its own default partition.
+    Logs of this run are judged anew, so a reject that an earlier run stored goes when its log is
+    accepted now.  Pending logs have no height; their range index is null, which Spark keeps in its own
+    default partition.
     """
     path = storage.range_path(out, "log_rejects", cut)
-    storage.merge_ranges(cd.rejects, path, REJECT_KEY, cut)
+    judged = cd.raw_logs.select(logs.raw_log(cd.raw_logs).alias("log"))
+    storage.merge_ranges(cd.stored_rejects, path, REJECT_KEY, cut, keep_old=lambda old: old.join(judged, "log", "left_anti"))
     return path
 
 
-def ingest_events(spark: SparkSession, decoded: DataFrame, out: str, dataset: str,
-                  cut: int = storage.DEFAULT_CUT) -> DataFrame:
-    """Store a decoded event table by height range and advance its checkpoint."""
+def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, or an empty one like ``like`` if nothing was ever written."""
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path)  # a write of no rows leaves no file to take it from
+
+
+def ingest_events(cd: ChainData, decoded: DataFrame, out: str, dataset: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
+    """Store a decoded event table by height range and save its checkpoint."""
     path = storage.range_path(out, dataset, cut)
-    checkpoint_path = os.path.join(out, f"_checkpoint_{dataset}")
-    start = storage.load_checkpoint(spark, checkpoint_path)
-    rows = _since(decoded, start)
-    storage.merge_ranges(rows, path, EVENT_KEY, cut)
-    top = spark.read.parquet(path).agg(F.max("height")).collect()[0][0]
+    live = logs.live_logs(cd.raw_logs).select(
+        F.col("block_number").alias("height"), F.col("log_index").alias("block_index"), F.col("transaction_hash").alias("_hash"))
+    winners = live.groupBy("height", "block_index").agg(F.max("_hash").alias("_hash"))
+
+    def keep_old(old: DataFrame) -> DataFrame:
+        """Stored rows whose position no log of this run takes over."""
+        return old.join(winners, ["height", "block_index"], "left").where(
+            F.col("_hash").isNull() | (F.col("_hash") <= F.coalesce("tx_hash", F.lit("")))).drop("_hash")
+
+    storage.merge_ranges(decoded, path, EVENT_KEY, cut, prefer=[F.col("tx_hash").desc_nulls_last()], keep_old=keep_old)
+    stored = _stored(cd.spark, path, decoded)
+    top = stored.agg(F.max("height")).first()[0]
     if top is not None:
-        storage.save_checkpoint(spark, checkpoint_path, int(top) + 1)
-    return spark.read.parquet(path).drop("cut_idx")
+        storage.save_checkpoint(cd.spark, os.path.join(out, f"_checkpoint_{dataset}"), int(top) + 1)
+    return stored.drop("cut_idx")
 
 
 def decode_job(cd: ChainData, out: str, dataset: str, decoded: DataFrame,
                cut: int = storage.DEFAULT_CUT) -> DataFrame:
     store_rejects(cd, out, cut)
-    return ingest_events(cd.spark, decoded, out, dataset, cut)
+    return ingest_events(cd, decoded, out, dataset, cut)
 
 
 def block_metrics_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
@@ -63,45 +74,37 @@ def block_metrics_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -
     spark = cd.spark
     path = storage.range_path(out, "block_metrics", cut)
     checkpoint_path = os.path.join(out, "_checkpoint_block_metrics")
-    start = storage.load_checkpoint(spark, checkpoint_path)
-    metrics = _since(chain.block_metrics(cd.raw_blocks, keep_hash=True), start)
+    metrics = chain.block_metrics(cd.raw_blocks, keep_hash=True)
     storage.merge_ranges(metrics, path, ["height"], cut, prefer=[F.col("hash").desc()])
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path, metrics)
     completeness = chain.completeness_check(stored.select(F.col("height").alias("number")), cut)
     completeness.write.mode("overwrite").parquet(os.path.join(out, "block_metrics_completeness"))
     top = stored.agg(F.max("height")).collect()[0][0]
     if top is not None:
         storage.save_checkpoint(spark, checkpoint_path, int(top) + 1)
-    return spark.read.parquet(path).drop("cut_idx", "hash")
+    return stored.drop("cut_idx", "hash")
 
 
 def pair_state_job(cd: ChainData, out: str) -> DataFrame:
     """Per-pair block state, replacing only the pairs recomputed."""
     path = os.path.join(out, "pair_block_state")
     storage.write_per_key(cd.pair_state, path, "contract")
-    return cd.spark.read.parquet(path).select(
+    return _stored(cd.spark, path, cd.pair_state).select(
         "contract", "height", "value_in", "amount0_in", "amount1_in", "reserve0", "reserve1", "value")
 
 
 def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
     """Ingest every tracked contract from its own checkpoint.
 
-    Rows go to one folder per (dataset, name); each entry's next checkpoint
-    is stored only after its rows are written, so a rerun resumes there and
-    re-merges without duplicates.
+    Rows go to one folder per (dataset, name), merged with what is there; then
+    each entry's next checkpoint is stored.
     """
-    from blockframe.operators import tracking
-
     spark = cd.spark
     rows_path = os.path.join(out, "tracked")
-    ck_path = os.path.join(out, "_watchlist_checkpoints")
-    stored_ck = spark.read.parquet(ck_path) if storage.path_exists(spark, ck_path) else None
-    entries = tracking.watchlist_entries(cd.table("watchlist"), cut, stored_ck)
+    entries = tracking.watchlist_entries(cd.table("watchlist"), cut)
     rows = tracking.tracked_events(entries, cd.v2_events, cd.v3_events)
-    storage.merge_partitions(rows, rows_path, ["dataset", "name", "height", "block_index"], ["dataset", "name"])
-    stored = spark.read.parquet(rows_path)
-    ck_new = os.path.join(out, "_watchlist_checkpoints_next")
-    tracking.next_checkpoints(stored).write.mode("overwrite").parquet(ck_new)
-    spark.read.parquet(ck_new).write.mode("overwrite").parquet(ck_path)
-    storage.remove_own(spark, ck_new)
+    storage.merge_partitions(rows, rows_path, ["dataset", "name", "height", "block_index"], ["dataset", "name"],
+                             prefer=[F.col("tx_hash").desc_nulls_last()])
+    stored = _stored(spark, rows_path, rows)
+    tracking.next_checkpoints(entries, stored).write.mode("overwrite").parquet(os.path.join(out, "_watchlist_checkpoints"))
     return stored.select("dataset", "name", *tracking.COMMON)

@@ -177,10 +177,10 @@ def _extract(spark, root, kind: str) -> DataFrame:
     rows = _EXTRACTORS[kind](view)
     out = run_dir(spark, f"extract_{kind}")
     cols = ["tx_idx", "tx_hash", "contract", *_EXTRACT_SCHEMAS[kind]]
-    storage.write_csv(rows.select("id", *cols), out, ["tx_idx", "id"])
-    schema = StructType([StructField("id", LongType()), StructField("tx_idx", LongType())]
+    storage.write_csv(rows, out, ["tx_idx", "id"], cols)
+    schema = StructType([StructField("tx_idx", LongType())]
                         + [StructField(c, StringType()) for c in cols[1:]])
-    return storage.read_csv(spark, out, schema).select(*cols)
+    return storage.read_csv(spark, out, schema)
 
 
 def extract_pair_created(spark, root):

@@ -26,8 +26,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, the context's checkpoint folder is used; a
-    local session without either gets one under the current working folder.
+    When the session names none, the context's checkpoint folder is used.  Only
+    a session that runs on this machine alone may lack both; it gets a folder
+    under the current one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -35,6 +36,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-"):
+        raise ValueError("set spark.checkpoint.dir to a folder that Spark's driver and all executors share")
     local = os.path.abspath(os.path.join("spark-checkpoints"))
     spark.sparkContext.setCheckpointDir(local)
     return local

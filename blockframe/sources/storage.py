@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,7 +64,7 @@ def _one_per_key(df: DataFrame, key: Sequence[str], prefer: Sequence[Column]) ->
     return df.withColumn("_keep", F.row_number().over(w)).where("_keep = 1").drop("_keep")
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list:
+def partition_values(spark: SparkSession, path: str, column: str) -> list:
     """Values of a partition column, read from the folder names only."""
     fs, hpath = _fs(spark, path)
     values = []
@@ -79,14 +79,16 @@ def _partition_values(spark: SparkSession, path: str, column: str) -> list:
 
 
 def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAULT_CUT,
-                 prefer: Sequence[Column] | None = None, height_col: str = "height") -> None:
+                 prefer: Sequence[Column] | None = None, height_col: str = "height",
+                 keep_old: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Merge ``df`` into the range table at ``path``.
 
     The new rows are staged once (so their plan runs once); the ranges they
     touch are read from the staged folder names.  Only those ranges of the
     table are read, merged with the new rows (one row per ``key``, the first
     by ``prefer``), staged again and swapped in with a dynamic partition
-    overwrite; other ranges are not rewritten.
+    overwrite; other ranges are not rewritten.  ``keep_old`` may drop stored
+    rows of these ranges that the new ones supersede.
     """
     spark = df.sparkSession
     prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns if c not in key]
@@ -95,7 +97,7 @@ def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAUL
     stage_new = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
     (df.withColumn("cut_idx", F.floor(F.col(height_col) / F.lit(cut)).cast("bigint"))
      .write.partitionBy("cut_idx").parquet(stage_new))
-    found = _partition_values(spark, stage_new, "cut_idx")
+    found = partition_values(spark, stage_new, "cut_idx")
     if not found:
         remove_own(spark, stage_new)
         return
@@ -106,7 +108,8 @@ def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAUL
     new = spark.read.parquet(stage_new)
     merged = new
     if path_exists(spark, path):
-        merged = spark.read.parquet(path).where(in_touched).unionByName(new)
+        old = spark.read.parquet(path).where(in_touched)
+        merged = (keep_old(old) if keep_old else old).unionByName(new)
     merged = _one_per_key(merged, list(key), prefer)
     stage_merged = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
     merged.write.partitionBy("cut_idx").parquet(stage_merged)
@@ -147,13 +150,13 @@ def write_per_key(df: DataFrame, path: str, key: str = "contract") -> None:
      .partitionBy(key).parquet(path))
 
 
-def write_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write one CSV extract with a header, replacing any old one.
+def write_csv(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[str]) -> None:
+    """Write ``columns`` as one CSV file with a header, replacing any old one.
 
-    The sort is a distributed range sort; part files come out in order, so
-    concatenating them in name order gives the ordered extract.
+    Rows are dealt out by a distributed range sort; the task that writes the
+    one file takes the ranges in order.
     """
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    df.orderBy(*order).select(*columns).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
@@ -179,6 +182,7 @@ def load_checkpoint(spark: SparkSession, path: str) -> int | None:
 
 _RANGE_DIR = r"/([^/]+)_(\d+)/cut_idx=(\d+)/[^/]+\.parquet$"
 _RANGE_FILE = r"/([^/]+)_(\d+)\.(\d+)\.parquet$"
+_FOLDER_PART = r"/([^/]+?)(?:\.parquet)?/part-[^/]+\.parquet$"
 _PLAIN_FILE = r"/([^/]+)\.parquet$"
 
 
@@ -186,8 +190,8 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Group the Parquet files under ``root`` into datasets.
 
     Recognizes range folders (``<name>_<cut>/cut_idx=<i>/``), range files
-    (``<name>_<cut>.<i>.parquet``) and single files (``<name>.parquet``, no
-    cut or index).  One row per dataset: ``prefix, cut, max, count, paths,
+    (``<name>_<cut>.<i>.parquet``), and folders of part files or single files
+    (``<name>`` or ``<name>.parquet``, no cut or index).  One row per dataset: ``prefix, cut, max, count, paths,
     name``, where ``max`` is the highest range index and ``count`` the number
     of indexed files; ``paths`` are sorted.  Only file listings are read.
     """
@@ -201,7 +205,8 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
         return (F.when(in_dir, F.regexp_extract(p, _RANGE_DIR, i))
                 .when(in_name, F.regexp_extract(p, _RANGE_FILE, i)))
 
-    prefix = F.coalesce(part(1), F.regexp_extract(p, _PLAIN_FILE, 1))
+    plain = F.when(p.rlike(_FOLDER_PART), F.regexp_extract(p, _FOLDER_PART, 1)).otherwise(F.regexp_extract(p, _PLAIN_FILE, 1))
+    prefix = F.coalesce(part(1), plain)
     staged = p.contains("/_staging_") | p.contains("/_checkpoint")
     rows = files.where(~staged).select(
         prefix.alias("prefix"), part(2).cast("bigint").alias("cut"), part(3).cast("bigint").alias("idx"), p)
