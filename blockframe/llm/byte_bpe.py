@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from blockframe.llm.pieces import PieceEncoder
 from blockframe.session import ship_package
 
 _NONE = -1
-_MOST_STATES = 1_000_000
+_NEVER = 1 << 60
+_MOST_STATES = 200_000
 _BLOCK = 1 << 16
 
 
@@ -33,28 +34,50 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {i: x for x, i in ranks.items()}
         self._longest = max(map(len, ranks))
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._edges: tuple[dict, dict] = {}, {}
         self._reset()
 
     def _reset(self) -> None:
         start = (b"", (_NONE,))
         self._states, self._last, self._number, self._arcs = [start], [_NONE], {start: 0}, {}
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Merge the neighbours of lowest rank until none can be."""
+    def _last_merge(self, data: bytes) -> list[bytes]:
+        """Merge the neighbours of lowest rank until two parts are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
+        while len(parts) > 2:
+            _, i = min((self.ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[x] for x in parts]
+        return parts
+
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """What stands at the left (0) or right (1) end of ``token`` while it is merged, each with the rank that ends it."""
+        edge = self._edges[side].get(token)
+        if edge is None:
+            data, ends = self.tokens[token], _NEVER
+            edge = [(data, ends)]
+            while len(data) > 1:
+                ends, data = self.ranks[data], self._last_merge(data)[-side]
+                edge.append((data, ends))
+            self._edges[side][token] = edge = edge[::-1]
+        return edge
 
     def _can_meet(self, left: int, right: int) -> bool:
-        if (left, right) not in self._neighbours:
-            both = self.tokens.get(left, b"") + self.tokens[right]
-            self._neighbours[left, right] = self._merge(both) == ([right] if left == _NONE else [left, right])
-        return self._neighbours[left, right]
+        """Whether no merge across the border of two tokens comes before those that complete them."""
+        if left == _NONE:
+            return True
+        ends, starts, i, j = self._edge(left, 1), self._edge(right, 0), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = ends[i], starts[j]
+            across = self.ranks.get(a + b, _NEVER)
+            # of equal ranks the leftmost merges first
+            if across < a_ends and across <= b_ends and across != _NEVER:
+                return False
+            if a_ends == b_ends == _NEVER:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _arc(self, state: int, byte: int) -> int:
         recent, lasts = self._states[state]
@@ -88,16 +111,24 @@ class Transducer:
         return ids[::-1]
 
 
+def _ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks_file: bytes) -> Callable[[str | None], bytes]:
+    transducer = Transducer(_ranks(ranks_file))
+    return PieceEncoder(lambda piece: transducer.encode(piece.encode())).encode
+
+
 @lru_cache(maxsize=1)
-def _coder(ranks_file: bytes) -> tuple[PieceEncoder, list[bytes]]:
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
-    transducer = Transducer(ranks)
-    tokens = [transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
-    return PieceEncoder(lambda piece: transducer.encode(piece.encode())), tokens
+def _decoder(ranks_file: bytes) -> Callable[[bytes | None], str]:
+    tokens = {i: x for x, i in _ranks(ranks_file).items()}
+    return partial(_decoded, [tokens.get(i, b"") for i in range(max(tokens) + 1)])
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: str, ranks_path: str, each) -> DataFrame:
-    """``df`` with the column ``target``, which ``each(coder, value)`` makes of ``source``."""
+def _mapped(df: DataFrame, source: str, target: str, kind: str, ranks_path: str, coder: Callable) -> DataFrame:
+    """``df`` with the column ``target``, which ``coder(ranks file)`` makes of ``source``."""
     ship_package(df.sparkSession)
     with open(ranks_path, "rb") as f:
         ranks_file = f.read()
@@ -105,9 +136,9 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, ranks_path: str,
     arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks_file)
+        each = coder(ranks_file)
         for batch in batches:
-            made = pa.array((each(coder, x.as_py()) for x in batch[source]), arrow)
+            made = pa.array((each(x.as_py()) for x in batch[source]), arrow)
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in schema.names[:-1]), made], schema.names)
 
     return df.mapInArrow(run, schema)
@@ -119,7 +150,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     ``ranks_path`` names a file of base64 tokens and ranks, which is read where the job is planned
     and sent along.  Strings of special tokens are ordinary text; null texts have no tokens.
     """
-    return _mapped(docs, text, ids, "binary", ranks_path, lambda coder, x: coder[0].encode(x))
+    return _mapped(docs, text, ids, "binary", ranks_path, _encoder)
 
 
 def _decoded(tokens: list[bytes], ids: bytes | None) -> str:
@@ -130,4 +161,4 @@ def _decoded(tokens: list[bytes], ids: bytes | None) -> str:
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for; a character may span tokens, and broken ones become U+FFFD."""
-    return _mapped(encoded, ids, text, "string", ranks_path, lambda coder, x: _decoded(coder[1], x))
+    return _mapped(encoded, ids, text, "string", ranks_path, _decoder)

@@ -24,7 +24,7 @@ TEXTS = ["", None, " ", "Hello world's  end\n\n\tnow 123 don't!!", "<|endoftext|
 @pytest.fixture(scope="module")
 def coder():
     with open(RANKS, "rb") as f:
-        return byte_bpe._coder(f.read())[0]
+        return byte_bpe._encoder(f.read())
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def library(coder):
 @settings(max_examples=300, deadline=None)
 @given(text=st.one_of(st.text(), st.text("abehinorst ", max_size=60), st.text("a !'.\n", max_size=40)))
 def test_transducer_agrees_with_library(coder, library, text):
-    assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+    assert np.frombuffer(coder(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
 def test_encode_and_decode(spark, library):
