@@ -8,17 +8,19 @@ two.  Every task packs its own documents, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 import pyspark.sql.functions as F
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from blockframe.llm.pieces import PieceEncoder
+from blockframe.llm.pieces import PATTERN
 from blockframe.session import ship_package
 
 CONTEXT_SIZES = (1024, 512, 256, 128)
@@ -69,10 +71,18 @@ def _powers_of_two(window: list[tuple[int, int, int]], total: int) -> Iterator[t
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> PieceEncoder:
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-    return PieceEncoder(lambda piece: model.encode(piece, add_special_tokens=False).ids)
+def _encoding(tokenizer: str) -> tiktoken.Encoding:
+    """The byte-pair encoding of a byte-level tokenizer's JSON description; its special tokens are ordinary text."""
+    model = json.loads(tokenizer)["model"]
+    # such files write printable Latin-1 characters as themselves, and other bytes as U+0100 and up
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    signs = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+    tokens = [*signs, *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    ids = [model["vocab"][x] for x in tokens]
+    if any(a >= b for a, b in pairwise(ids[256:])) or max(ids[:256]) > ids[256]:
+        raise ValueError("the tokenizer's ids don't follow the order of its merges")
+    return tiktoken.Encoding("byte level", pat_str=PATTERN, special_tokens={}, mergeable_ranks={
+        bytes(map(signs.__getitem__, x)): i for x, i in zip(tokens, ids)})
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "text", end_id: int = 0,
@@ -94,9 +104,9 @@ def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = _encoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoding, number = _encoding(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids = [encoder.encode(x.as_py()) + end for x in batch["text"]]
+            ids = [encoding.encode_to_numpy(x.as_py() or "").astype("<u4").tobytes() + end for x in batch["text"]]
             rows, filled, first = [], {}, number
             for size, window in plan([len(x) // 4 for x in ids], sizes):
                 tokens, group = filled.get(size, (step_tokens, 0))
