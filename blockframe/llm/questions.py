@@ -25,10 +25,19 @@ _ARROW = pa.schema([("shard", pa.int32()), ("range", pa.int32()), ("level", pa.i
 _FINER = 4
 
 
-def with_shard(df: DataFrame, key: Column) -> tuple[DataFrame, int]:
-    """``df`` with the column ``shard``, which rows of equal ``key`` share, and the number of key ranges to use."""
-    n = partitions(df.sparkSession)
-    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(_FINER * n)).cast("int")), n
+#: Bytes of text that a shard has on average at least.  Blocks are as many as shards times key ranges, so
+#: little text dealt into many pieces would make more blocks than they hold keys.
+LEAST_BYTES = 1 << 20
+
+
+def with_shard(df: DataFrame, key: Column, text: str = "text") -> tuple[DataFrame, int]:
+    """``df`` with the column ``shard``, which rows of equal ``key`` share, and the number of key ranges to use.
+
+    Reads ``text`` once to learn its size.
+    """
+    n, size = partitions(df.sparkSession), df.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    most = 1 + size // LEAST_BYTES
+    return df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(min(_FINER * n, most))).cast("int")), min(n, most)
 
 
 def _packed(keys: np.ndarray, facts: list[np.ndarray]) -> bytes:

@@ -8,6 +8,8 @@ import pytest
 
 from blockframe.llm.language_model import score
 
+pytestmark = pytest.mark.usefixtures("shards")
+
 
 def brute_force(rows, m):
     read = lambda t: [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]

@@ -3,8 +3,12 @@
 import hashlib
 import random
 
+import pytest
+
 from blockframe.llm.repeated_passages import remove_repeats
 
+pytestmark = pytest.mark.usefixtures("shards")
+
 
 def brute_force(rows, length=100):
     """What each text keeps, reading documents by id, then text."""
