@@ -15,6 +15,7 @@ import os
 import string
 import uuid
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -98,20 +99,30 @@ def _records(blocks: Iterator[bytes]) -> Iterator[bytes]:
         raise ValueError("the archive ends within a record")
 
 
+def _archive(path: str) -> str:
+    """The name of the archive that a gzip file becomes; only its last endings are replaced."""
+    return os.path.basename(path).removesuffix(".gz").removesuffix(".warc") + ".warc.gz"
+
+
 def normalise(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Rewrite every archive of ``source`` into ``folder`` with an index; return ``archive`` and ``records``.
 
     An archive and its index get their names only when complete, and a repeated task writes the same
-    bytes again, so lost executors leave nothing half written under these names.
+    bytes again, so lost executors leave nothing half written under these names.  Files that would get the
+    same name, such as those of equal names in different folders, raise an error before anything is written.
     """
     ship_package(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path", "content")
+    shared = [name for name, n in Counter(map(_archive, files.inputFiles())).items() if n > 1]
+    if shared:
+        raise ValueError(f"several files would become the archive {min(shared)}")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, top = FileSystem.from_uri(folder)
         fs.create_dir(top)
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                name = f"{os.path.basename(path.as_py()).partition('.')[0]}.warc.gz"
+                name = _archive(path.as_py())
                 draft, offset, index = f"{top}/{name}.{uuid.uuid4().hex}", 0, []
                 with fs.open_output_stream(draft, compression=None) as out:
                     for record in _records(_inflated(content.as_py())):
@@ -125,7 +136,6 @@ def normalise(spark: SparkSession, source: str, folder: str) -> DataFrame:
                 fs.move(f"{draft}.index", f"{top}/{name}.jsonl")
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(index)], pa.int64())], ["archive", "records"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path", "content")
     return files.mapInArrow(rewrite, "archive string, records long")
 
 

@@ -1,11 +1,15 @@
 """Fingerprints, neighbours, chat logs and web archives on small rows made up for the test."""
 
 import base64
+import glob
 import hashlib
+import os
 import random
+import shutil
 import tempfile
 
 import pyspark.sql.functions as F
+import pytest
 
 from blockframe.llm import chat, imatch, warc
 from blockframe.llm.neighbours import with_next
@@ -73,3 +77,20 @@ def test_archives(spark):
             want.append((str(i).replace("None", "null"), "response" if own else "revisit", None if own else str(holder),
                          base64.b32encode(hashlib.sha1(data).digest()).decode(), len(data), data if own else None))
         assert got == sorted(want)
+
+
+def test_archives_whose_names_differ_after_a_dot(spark):
+    top = tempfile.mkdtemp(prefix="archives-")
+    os.mkdir(f"{top}/in")
+    names = ["crawl.00001.warc.gz", "crawl.00002.warc.gz", "crawl.gz", "crawl.txt.gz"]
+    for i, name in enumerate(names):
+        warc.write(spark.createDataFrame([(i, "u", f"page {i}")], "page_id long, url string, html string").coalesce(1), f"{top}/{i}")
+        with open(f"{top}/in/{name}", "wb") as out:
+            for part in sorted(glob.glob(f"{top}/{i}/*.gz")):
+                with open(part, "rb") as f:
+                    out.write(f.read())
+    assert warc.normalise(spark, f"{top}/in", f"{top}/out").agg(F.sum("records")).first()[0] == len(names)
+    assert sorted(r["record_id"] for r in warc.read(spark, f"{top}/out").collect()) == ["0", "1", "2", "3"]
+    shutil.copy(f"{top}/in/crawl.gz", f"{top}/in/crawl.warc.gz")
+    with pytest.raises(ValueError, match="crawl.warc.gz"):
+        warc.normalise(spark, f"{top}/in", f"{top}/again")
