@@ -3,7 +3,8 @@
 Terms that very many or very few documents have say little, so only those within a band of document
 frequencies count.  Each of several random subsets of that lexicon gives one part of the fingerprint:
 the hash of the sorted distinct terms that text and subset share.  Subsets differ in density, so that
-short and long texts both have parts that survive an edit.  Everything runs as column expressions.
+short and long texts both have parts that survive an edit.  A text in which no subset finds a term is told
+by a hash of all its terms, so that different texts don't look the same.  Everything runs as column expressions.
 
 Document frequencies are counted for 2**20 classes of terms, so the lexicon is a bit map of 128 KB
 however large the corpus is.
@@ -40,7 +41,10 @@ def lexicon(docs: DataFrame, text: str = "text", least_share: float = LEAST_SHAR
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """16 parts of 8 hexadecimal digits; a part without terms is all zeros, and so are all of a null text."""
+    """16 parts of 8 hexadecimal digits; a part without terms is all zeros, and so are all of a null text.
+
+    If no part has terms, all of them come from a hash of the text's distinct terms, or of the text if it has no words.
+    """
     bit = lambda t: F.getbit(F.get(lexicon, F.floor(F.pmod(t, F.lit(CLASSES)) / 64).cast("int")), F.pmod(t, F.lit(64)).cast("int"))
     telling = F.sort_array(F.filter(_terms(text), lambda t: bit(t) == 1))
 
@@ -50,7 +54,10 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
             F.lower(F.right(F.lpad(F.hex(F.xxhash64(c)), 16, "0"), F.lit(8)))))[0]
 
     # the one-element array names the telling terms, so that they are found once
-    return F.transform(F.array(telling), lambda t: F.concat(*[part(t, k) for k in range(len(DENSITIES))]))[0]
+    parts = F.transform(F.array(telling), lambda t: F.concat(*[part(t, k) for k in range(len(DENSITIES))]))
+    none, terms = "0" * 8 * len(DENSITIES), F.sort_array(_terms(text))
+    content = F.when(F.size(terms) == 0, text).otherwise(F.array_join(terms.cast("array<string>"), " "))
+    return F.coalesce(F.get(F.filter(parts, lambda p: p != none), F.lit(0)), F.sha2(content.cast("binary"), 512), F.lit(none))
 
 
 def likeness(a: Column, b: Column) -> Column:

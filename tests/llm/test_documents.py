@@ -44,6 +44,18 @@ def test_fingerprints(spark):
     assert imatch.lexicon(df.limit(0)) is not None
 
 
+def test_texts_without_telling_terms_differ(spark):
+    common, rare = [f"common {i % 5}" for i in range(40)], ["one rare text", "another rarity", "Rare TEXT one one", "", " ", "\n", None]
+    df = spark.createDataFrame([(t,) for t in common + rare], "text string")
+    known = imatch.lexicon(df, least_share=0.9, most_share=0.95)
+    printed = df.select("text", imatch.fingerprint(F.col("text"), known).alias("print"))
+    got = {r["text"]: r["print"] for r in printed.collect()}
+    assert got["one rare text"] == got["Rare TEXT one one"] and got[None] == "0" * 128
+    assert len(set(got.values())) == len(got) - 1 and {len(x) for x in got.values()} == {128}
+    pairs = printed.filter("text = 'one rare text'").crossJoin(printed.filter("text = 'another rarity'").toDF("b", "other"))
+    assert pairs.select(imatch.likeness(F.col("print"), F.col("other"))).first()[0] == 0
+
+
 def test_longest_conversations(spark):
     turn = lambda i, text: ("assistant" if i % 2 else "user", text)
     logs = {1: "abcd", 2: "ab", 3: "abcd", 4: "abx", 5: "a", 6: "b", None: "q", 8: "z" * 600, 9: "z" * 599}
