@@ -25,7 +25,9 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 
 
 def quality_labels(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    """Labels of documents: good are those of good quality that are not toxic."""
+    label = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
+    return read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), label.alias("label"))
 
 
 def site_qualities(spark: SparkSession, root: str) -> DataFrame:

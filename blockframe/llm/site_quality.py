@@ -1,6 +1,7 @@
 """Quality of documents by their text and by the site and section that they come from.
 
-A classifier learns from labelled documents and gives every text its own evidence.  Hosts and paths
+A classifier learns from labelled documents and gives every text its own evidence, by its wording and
+by the kinds of words that it has.  Hosts and paths
 get posteriors by empirical Bayes: a host's mean is drawn towards the corpus's mean, and a path's
 towards its host's, the more the fewer documents it has.  How much is learned from the spread between
 hosts.  A document's odds combine its own evidence with those of its path.
@@ -16,9 +17,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
-from blockframe.llm.shared import words
+from blockframe.llm.shared import stored, words
 
-FEATURES = 1 << 12
+FEATURES = 1 << 18
 _MANY = 1000.0
 
 
@@ -29,26 +30,41 @@ def _shapes(text: Column) -> Column:
     all_words = words(text)
     distinct = F.floor(10 * F.size(F.array_distinct(all_words)) / F.greatest(F.size(all_words), F.lit(1)))
     size = F.floor(F.log2(F.size(all_words) + F.lit(1)))
-    share = F.transform(F.array_distinct(words(shape)), lambda x: F.substring(x, 1, 12))
+    share = F.transform(F.array_distinct(words(shape)), lambda x: F.concat(F.lit("shape "), F.substring(x, 1, 12)))
     return F.array_append(F.array_distinct(share), F.concat(F.lit("distinct "), distinct, F.lit(" "), size))
 
 
+def _wording(text: Column) -> Column:
+    """All words of a text in lower case, without punctuation."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def _odds(p: Column) -> Column:
     p = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(p / (1 - p))
 
 
+def _with_features(frame: DataFrame) -> DataFrame:
+    """``frame`` with a vector ``features`` of the wording and shapes in its column ``text``."""
+    signs = frame.withColumn("signs", F.concat(_wording(F.col("text")), _shapes(F.col("text")))).drop("text")
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="signs", outputCol="features").transform(signs)
+
+
 def _with_evidence(docs: DataFrame, labels: DataFrame, id: str, text: str, host: str, path: list[str]) -> DataFrame:
     """Each row as struct ``row`` with ``evidence``: the probability that its text alone is good."""
     site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    frame = HashingTF(numFeatures=FEATURES, binary=True, inputCol="shapes", outputCol="features").transform(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id).alias("id"), site(host).alias("host"),
-        F.concat_ws("\n", *map(site, path)).alias("path"), _shapes(F.col(text)).alias("shapes")))
+    frame = _with_features(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), site(host).alias("host"),
+        F.concat_ws("\n", *map(site, path)).alias("path"), F.col(text).alias("text")))
     labels = labels.filter("label is not null and id is not null").groupBy("id").agg(F.max("label").cast("double").alias("label"))
-    known = frame.select("id", "features").join(labels, "id").select("features", "label")
+    # stored, as training reads them more than once
+    known = stored(_with_features(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(labels, "id")).select(
+        "features", "label"), "site_labelled")
     model = None
     if known.agg(F.count_distinct("label")).first()[0] == 2:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, probabilityCol="chances").fit(known)
+        # an absolute penalty leaves most words without weight, so those that bad texts have by chance don't count
+        model = LogisticRegression(
+            regParam=1e-3, elasticNetParam=1.0, standardization=False, maxIter=30, probabilityCol="chances").fit(known)
         frame = model.transform(frame).withColumn("evidence", vector_to_array("chances")[1])
     return (frame if model else frame.withColumn("evidence", F.lit(0.5))).select("row", "host", "path", "evidence")
 
@@ -63,7 +79,7 @@ def judged(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     their own.  Without labels of both kinds the evidence is 0.5 for all, and every document stays.
     """
     frame = _with_evidence(docs, labels, id, text, host, list(path))
-    paths = frame.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
+    paths = stored(frame.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "site_paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     each = F.col("host_good") / F.col("host_n")
     mean, spread, noise = hosts.agg(

@@ -2,8 +2,9 @@
 
 import random
 import re
+import tempfile
 
-from blockframe.llm import quality_rules, site_quality
+from blockframe.llm import quality_rules, queries, site_quality
 
 SPACE = " \t\n\v\f\r"
 
@@ -70,6 +71,19 @@ def test_sites_on_held_out_documents(spark):
     assert hosts["host0"] < 0.7 < hosts["host1"]
 
 
+def test_wording_alone_tells_toxic_texts(spark):
+    # made-up texts: both kinds have words of the same shapes, and only the toxic ones have the made-up insults
+    rng = random.Random(11)
+    plain, insults = [f"{a}{b}on" for a in "bcdfglmnprst" for b in "aeiou"], ["zugon", "zabon", "zimon"]
+    text = lambda toxic: " ".join(["Well"] + rng.choices(plain, k=40) + rng.sample(insults, 2 * toxic) + rng.choices(plain, k=10 - 2 * toxic)) + "."
+    rows = [(i, text(i % 5 == 0), "host", "en", 1, int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int, toxic int")
+    root = tempfile.mkdtemp(prefix="labels-")
+    docs.filter("doc_id % 2 = 0").select("doc_id", "quality", "toxic").write.parquet(f"{root}/labels.parquet")
+    got = site_quality.judged(docs, queries.quality_labels(spark, root)).select("row.doc_id", "row.toxic", "kept").filter("doc_id % 2 = 1").collect()
+    assert sum(r["kept"] != bool(r["toxic"]) for r in got) > 0.97 * len(got)
+
+
 def test_sites_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a", "h", "en"), (1, "a", "h", "en")], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([(1, None)], "id long, label int")
