@@ -7,8 +7,8 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from blockframe.llm import (byte_bpe, chat, imatch, language_model, packing, quality_rules, repeated_passages, simhash,
-                            site_quality, warc)
+from blockframe.llm import (byte_bpe, chat, clustering, imatch, language_model, packing, quality_rules, repeated_passages,
+                            simhash, site_quality, warc)
 from blockframe.llm.neighbours import with_next
 from blockframe.session import read_table, run_dir
 
@@ -106,3 +106,10 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         imatch.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding and how closely the clusters fit."""
+    found = clustering.cluster(read_table(spark, root, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
