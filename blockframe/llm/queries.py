@@ -8,7 +8,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.llm import (byte_bpe, chat, clustering, imatch, language_model, packing, quality_rules, repeated_passages,
-                            simhash, site_quality, warc)
+                            secrets, simhash, site_quality, warc)
 from blockframe.llm.neighbours import with_next
 from blockframe.session import read_table, run_dir
 
@@ -113,3 +113,13 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     found = clustering.cluster(read_table(spark, root, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds something that looks like a secret; the three commonest kinds are counted."""
+    found = secrets.scan(_documents(spark, root).select("doc_id", "text")).select("row.doc_id", "found")
+    counted = ("assign", "access", "hex")
+    listed = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = listed(F.filter("found", lambda x: x["kind"].isin(*counted)))
+    return found.select("doc_id", *map(number, counted), F.sha2(base, 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
