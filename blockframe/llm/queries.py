@@ -8,7 +8,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.llm import (byte_bpe, chat, clustering, imatch, language_model, packing, quality_rules, repeated_passages,
-                            secrets, simhash, site_quality, warc)
+                            search, secrets, simhash, site_quality, warc)
 from blockframe.llm.neighbours import with_next
 from blockframe.session import read_table, run_dir
 
@@ -123,3 +123,9 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = listed(F.filter("found", lambda x: x["kind"].isin(*counted)))
     return found.select("doc_id", *map(number, counted), F.sha2(base, 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def benchmark_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = search.search(_documents(spark, root), read_table(spark, root, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
