@@ -9,6 +9,7 @@ log table of any size is decoded in narrow stages with no Python code.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,9 @@ def _kind(kind: str, h: Column) -> tuple[Column, Column]:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+@lru_cache(maxsize=None)
 def _field(source: str, kind: str) -> tuple[Column, Column]:
+    """(valid, value) of a field; kept, as layouts share fields and long expressions take long to build."""
     h, present = _source(source)
     ok, value = _kind(kind, h)
     return present & ok, value

@@ -10,6 +10,7 @@ that are already here.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,28 @@ def store_rejects(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> st
     """
     path = storage.range_path(out, "log_rejects", cut)
     judged = cd.raw_logs.select(logs.raw_log(cd.raw_logs).alias("log"))
-    storage.merge_ranges(cd.stored_rejects, path, REJECT_KEY, cut, keep_old=lambda old: old.join(judged, "log", "left_anti"))
+    storage.merge_ranges(cd.stored_rejects, path, REJECT_KEY, cut, covered=_covered(cd.raw_logs, cut),
+                         keep_old=lambda old: old.join(judged, "log", "left_anti"))
     return path
 
 
+def _covered(raw: DataFrame, cut: int) -> DataFrame:
+    """The height ranges that a run has logs of, decoded or not."""
+    return raw.select(storage.range_index(F.col("block_number"), cut)).distinct()
+
+
+def _not_replaced(raw: DataFrame, judged: bool) -> Callable[[DataFrame], DataFrame]:
+    """A filter for stored events: those whose position no log of this run takes over.
+
+    ``judged`` says that the run has decided anew about every log it has, so that only its own rows count for them.
+    """
+    winners = logs.live_logs(raw).groupBy(F.col("block_number").alias("height"), F.col("log_index").alias("block_index")).agg(
+        F.max(F.coalesce("transaction_hash", F.lit(""))).alias("_hash"))
+    own = F.coalesce("tx_hash", F.lit(""))
+    stays = (F.col("_hash") < own) if judged else (F.col("_hash") <= own)
+    return lambda old: old.join(winners, ["height", "block_index"], "left").where(F.col("_hash").isNull() | stays).drop("_hash")
+
+
 def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The table at ``path``, or an empty one like ``like`` if nothing was ever written."""
     if not storage.path_exists(spark, path):
@@ -45,16 +64,8 @@ def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def ingest_events(cd: ChainData, decoded: DataFrame, out: str, dataset: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
     """Store a decoded event table by height range and save its checkpoint."""
     path = storage.range_path(out, dataset, cut)
-    live = logs.live_logs(cd.raw_logs).select(
-        F.col("block_number").alias("height"), F.col("log_index").alias("block_index"), F.col("transaction_hash").alias("_hash"))
-    winners = live.groupBy("height", "block_index").agg(F.max("_hash").alias("_hash"))
-
-    def keep_old(old: DataFrame) -> DataFrame:
-        """Stored rows whose position no log of this run takes over."""
-        return old.join(winners, ["height", "block_index"], "left").where(
-            F.col("_hash").isNull() | (F.col("_hash") <= F.coalesce("tx_hash", F.lit("")))).drop("_hash")
-
-    storage.merge_ranges(decoded, path, EVENT_KEY, cut, prefer=[F.col("tx_hash").desc_nulls_last()], keep_old=keep_old)
+    storage.merge_ranges(decoded, path, EVENT_KEY, cut, prefer=[F.col("tx_hash").desc_nulls_last()],
+                         keep_old=_not_replaced(cd.raw_logs, True), covered=_covered(cd.raw_logs, cut))
     stored = _stored(cd.spark, path, decoded)
     top = stored.agg(F.max("height")).first()[0]
     if top is not None:
@@ -104,7 +115,7 @@ def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> Da
     entries = tracking.watchlist_entries(cd.table("watchlist"), cut)
     rows = tracking.tracked_events(entries, cd.v2_events, cd.v3_events)
     storage.merge_partitions(rows, rows_path, ["dataset", "name", "height", "block_index"], ["dataset", "name"],
-                             prefer=[F.col("tx_hash").desc_nulls_last()])
+                             prefer=[F.col("tx_hash").desc_nulls_last()], keep_old=_not_replaced(cd.raw_logs, False), covered=entries)
     stored = _stored(spark, rows_path, rows)
     tracking.next_checkpoints(entries, stored).write.mode("overwrite").parquet(os.path.join(out, "_watchlist_checkpoints"))
     return stored.select("dataset", "name", *tracking.COMMON)

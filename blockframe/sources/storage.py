@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,70 +79,59 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list:
     return values
 
 
-def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAULT_CUT,
-                 prefer: Sequence[Column] | None = None, height_col: str = "height",
-                 keep_old: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Merge ``df`` into the range table at ``path``.
-
-    The new rows are staged once (so their plan runs once); the ranges they
-    touch are read from the staged folder names.  Only those ranges of the
-    table are read, merged with the new rows (one row per ``key``, the first
-    by ``prefer``), staged again and swapped in with a dynamic partition
-    overwrite; other ranges are not rewritten.  ``keep_old`` may drop stored
-    rows of these ranges that the new ones supersede.
-    """
-    spark = df.sparkSession
-    prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns if c not in key]
-    prefer = prefer or [F.col(c) for c in key]
-    parent = os.path.dirname(path.rstrip("/"))
-    stage_new = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
-    (df.withColumn("cut_idx", F.floor(F.col(height_col) / F.lit(cut)).cast("bigint"))
-     .write.partitionBy("cut_idx").parquet(stage_new))
-    found = partition_values(spark, stage_new, "cut_idx")
-    if not found:
-        remove_own(spark, stage_new)
-        return
-    touched = sorted(v for v in found if v is not None)
-    in_touched = F.col("cut_idx").isin(touched) if touched else F.lit(False)
-    if None in found:
-        in_touched = in_touched | F.col("cut_idx").isNull()
-    new = spark.read.parquet(stage_new)
-    merged = new
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).where(in_touched)
-        merged = (keep_old(old) if keep_old else old).unionByName(new)
-    merged = _one_per_key(merged, list(key), prefer)
-    stage_merged = os.path.join(parent, f"_staging_{uuid.uuid4().hex}")
-    merged.write.partitionBy("cut_idx").parquet(stage_merged)
-    (spark.read.parquet(stage_merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cut_idx").parquet(path))
-    remove_own(spark, stage_new)
-    remove_own(spark, stage_merged)
+def _among(columns: Sequence[str], values: Sequence[tuple]) -> Column:
+    """Whether the partition columns hold one of ``values``; Spark prunes folders by it."""
+    if len(columns) == 1:
+        known = [v for v, in values if v is not None]
+        some = F.col(columns[0]).isin(known) if known else F.lit(False)
+        return some | F.col(columns[0]).isNull() if len(known) < len(values) else some
+    return reduce(Column.__or__, [reduce(Column.__and__, [F.col(c).eqNullSafe(v) for c, v in zip(columns, value)]) for value in values])
 
 
 def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_cols: Sequence[str],
-                     prefer: Sequence[Column] | None = None) -> None:
-    """Merge ``df`` into a table partitioned by ``partition_cols``.
-
-    The partitions ``df`` touches are read, merged with it (one row per
-    ``key``), staged and swapped in with a dynamic partition overwrite.
+                     prefer: Sequence[Column] | None = None, keep_old: Callable[[DataFrame], DataFrame] | None = None,
+                     covered: DataFrame | None = None) -> None:
+    """Merge ``df`` into the table at ``path``, which is partitioned by ``partition_cols``.
+
+    The new rows are staged once, so that their plan runs once.  Only the partitions they touch are read, merged with
+    them (one row per ``key``, the first by ``prefer``), staged again and swapped in with a dynamic partition overwrite.
+    ``keep_old`` may drop stored rows of these partitions that the run supersedes.  ``covered`` lists further
+    partitions that the run speaks for although it may have no rows for them; one that ends up without rows
+    keeps a file that holds only the schema.
     """
-    spark = df.sparkSession
-    part = list(partition_cols)
-    prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns
-                                          if c not in key and c not in part]
-    prefer = prefer or [F.col(c) for c in key]
-    touched = df.select(*part).distinct()
-    merged = df
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).join(touched, part, "left_semi").select(*df.columns)
-        merged = old.unionByName(df)
-    merged = _one_per_key(merged, list(key), prefer)
-    staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging_{uuid.uuid4().hex}")
-    merged.write.partitionBy(*part).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*part).parquet(path))
-    remove_own(spark, staging)
+    spark, part = df.sparkSession, list(partition_cols)
+    prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns if c not in key and c not in part]
+    stage = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging_{uuid.uuid4().hex}")
+    df.write.partitionBy(*part).parquet(f"{stage}/new")
+    new = spark.read.schema(df.schema).parquet(f"{stage}/new").select(*df.columns)
+    named = new.select(*part) if covered is None else new.select(*part).union(covered.select(*part))
+    # as many as there are folders
+    touched = [tuple(r) for r in named.distinct().collect()]
+    if touched:
+        merged = new
+        if path_exists(spark, path):
+            old = spark.read.schema(df.schema).parquet(path).select(*df.columns).where(_among(part, touched))
+            merged = (keep_old(old) if keep_old else old).unionByName(new)
+        _one_per_key(merged, list(key), prefer or [F.col(c) for c in key]).write.partitionBy(*part).parquet(f"{stage}/merged")
+        merged = spark.read.schema(df.schema).parquet(f"{stage}/merged").select(*df.columns)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path)
+        named = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        for value in touched:
+            folder = "/".join(named.getPartitionPathString(c, None if v is None else str(v)) for c, v in zip(part, value))
+            if path_exists(spark, f"{path}/{folder}") and not path_exists(spark, f"{stage}/merged/{folder}"):
+                spark.createDataFrame([], df.drop(*part).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+    remove_own(spark, stage)
+
+
+def range_index(height: Column, cut: int) -> Column:
+    return F.floor(height / F.lit(cut)).cast("bigint").alias("cut_idx")
+
+
+def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAULT_CUT,
+                 prefer: Sequence[Column] | None = None, height_col: str = "height",
+                 keep_old: Callable[[DataFrame], DataFrame] | None = None, covered: DataFrame | None = None) -> None:
+    """Merge ``df`` into the height-range table at ``path``, see ``merge_partitions``; ``covered`` has a column ``cut_idx``."""
+    merge_partitions(df.select("*", range_index(F.col(height_col), cut)), path, key, ["cut_idx"], prefer, keep_old, covered)
 
 
 def write_per_key(df: DataFrame, path: str, key: str = "contract") -> None:

@@ -66,6 +66,37 @@ def test_second_run_equals_one_full_run(spark, second):
     assert events.columns[:2] == ["height", "block_index"]
 
 
+ELSEWHERE = (11, 0, OTHER, "0x99", [SYNC], "0x", None)
+
+
+@pytest.mark.parametrize("first, second", [
+    (FIRST, [*FIRST, ELSEWHERE]),  # replaced by a log that no job decodes, the only one of its range
+    ([sync(11, 0, "0x06", 5, 6)], [sync(11, 0, "0x06", 5, 6), created(25, 0, "0x05")]),  # a creation that arrives late
+    (FIRST, [(10, 0, OTHER, "0x99", [SYNC], "0x", None), *FIRST[1:]]),  # a creation that is replaced
+], ids=["replaced log", "late creation", "replaced creation"])
+def test_ranges_without_new_rows_are_judged_anew(spark, first, second):
+    folders = [tempfile.mkdtemp(prefix="out-") for _ in range(2)]
+    for out, runs in zip(folders, ([first, second], [second])):
+        for rows in runs:
+            cd = data(spark, rows)
+            ingest.decode_job(cd, out, "v2_pair_events", cd.v2_events, cut=10)
+    for table in ("v2_pair_events", "log_rejects"):
+        twice, once = (spark.read.schema(spark.read.parquet(f"{folders[0]}/{table}_10").schema).parquet(f"{out}/{table}_10") if os.path.exists(
+            f"{out}/{table}_10") else spark.range(0) for out in folders)
+        assert as_set(twice) == as_set(once)
+
+
+def test_watchlist_reruns(spark):
+    out, listed = tempfile.mkdtemp(prefix="out-"), [("v2_pairs", "a/b", PAIR, 10, None), ("v2_pairs", "later", PAIR, 10, 20)]
+    first, second = [created(10, 0, "0x05"), sync(11, 0, "0x06", 5, 6)], [created(10, 0, "0x05"), ELSEWHERE, sync(30, 1, "0x09", 1, 1)]
+    for rows, heights in ((first, {("a/b", 11)}), (second[:2], set()), (second, {("a/b", 30), ("later", 30)})):
+        cd = data(spark, rows)
+        spark.createDataFrame(listed, TABLES["watchlist"]).write.parquet(os.path.join(cd.root, "watchlist.parquet"))
+        for _ in range(2):
+            got = ingest.watchlist_job(cd, out, cut=10)
+            assert {(r["name"], r["height"]) for r in got.collect()} == heights
+
+
 def test_nothing_to_ingest(spark):
     cd = data(spark, [])
     assert ingest.decode_job(cd, tempfile.mkdtemp(prefix="out-"), "v2_pair_events", cd.v2_events).count() == 0
