@@ -39,6 +39,8 @@ def _kind(kind: str, h: Column) -> tuple[Column, Column]:
         return W.uint63_ok(h), W.uint_to_long(h, 63)
     if kind == "u128":
         return W.uint_ok(h, 128), W.uint_to_double(h)
+    if kind == "u256":
+        return W.is_word(h), W.uint_to_double(h)
     if kind == "i128":
         return W.int_ok(h, 128), W.int_to_double(h)
     if kind == "-i128":

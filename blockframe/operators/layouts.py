@@ -10,6 +10,7 @@ words).  Field kinds:
 ``u32``      unsigned, below 2**32, as BIGINT
 ``u63``      unsigned, at most 2**63 - 1, as BIGINT
 ``u128``     unsigned, below 2**128, as DOUBLE
+``u256``     any unsigned word, as DOUBLE
 ``i128``     two's complement in [-2**127, 2**127), as DOUBLE
 ``-i128``    the same, negated (0 stays 0)
 ``i32``      two's complement in [-2**31, 2**31), as INT
@@ -22,7 +23,7 @@ words).  Field kinds:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,9 @@ V3_POOL = (
     )),
 )
 
+# The same with the active liquidity after each swap, which only some jobs need.
+V3_POOL_DEPTH = tuple(replace(x, fields=(*x.fields, ("depth", "w3", "u256"))) if x.action == "Swap" else x for x in V3_POOL)
+
 # Yield-market events.
 MARKET = (
     Layout("Mint", MARKET_MINT, (

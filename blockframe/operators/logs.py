@@ -20,8 +20,8 @@ PREPARED_COLUMNS = ("height", "block_index", "contract", "tx_hash",
                     "topic0", "topic1", "topic2", "topic3", "n_topics", "data", "well_formed")
 
 
-def normalize_logs(raw: DataFrame) -> DataFrame:
-    """Raw logs → the normalized log table, one row per input row.
+def normalize_logs(raw: DataFrame, *also: str) -> DataFrame:
+    """Raw logs → the normalized log table, one row per input row, with the columns ``also`` as they are.
 
     Missing position or hash become zero, ``topic0`` falls back to the zero
     hash and the data is cut into whole 64-digit words.
@@ -39,6 +39,7 @@ def normalize_logs(raw: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.lower(F.expr("substring(data, 3)")), F.lit("(.{64})"), 1)
         .alias("words"),
         F.col("removed"),
+        *also,
     )
 
 
@@ -151,6 +152,11 @@ def v3_pool_events(valid: DataFrame, pools: DataFrame | None = None) -> DataFram
     return D.decode_events(_emitted_by(valid, pools, "pair"), L.V3_POOL, L.V3_POOL_COLUMNS)
 
 
+def v3_depth_events(valid: DataFrame, pools: DataFrame) -> DataFrame:
+    """V3 pool events with ``depth``, the active liquidity that each swap leaves."""
+    return D.decode_events(_emitted_by(valid, pools, "pair"), L.V3_POOL_DEPTH, (*L.V3_POOL_COLUMNS, ("depth", "double")))
+
+
 def yield_market_events(valid: DataFrame, markets: DataFrame | None = None) -> DataFrame:
     """Mint, Swap, Rate, Burn, Rewards, Transfer and Approval of every market."""
     markets = yield_markets_created(valid) if markets is None else markets

@@ -15,7 +15,7 @@ from collections.abc import Callable
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from blockframe.operators import chain, logs, tracking
+from blockframe.operators import chain, liquidity, logs, provenance, tracking
 from blockframe.plans.chaindata import ChainData
 from blockframe.sources import storage
 
@@ -104,6 +104,34 @@ def pair_state_job(cd: ChainData, out: str) -> DataFrame:
         "contract", "height", "value_in", "amount0_in", "amount1_in", "reserve0", "reserve1", "value")
 
 
+def pool_state_job(cd: ChainData, out: str) -> DataFrame:
+    """Per-pool block state of V3 pools, replacing only the pools recomputed."""
+    state = liquidity.pool_block_state(logs.v3_depth_events(cd.valid, cd.v3_pools))
+    path = os.path.join(out, "v3_pool_block_state")
+    storage.write_per_key(state, path, "contract")
+    return _stored(cd.spark, path, state).select(*state.columns)
+
+
+def replay_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
+    """Store the replayed logs whose block is still in the chain, and quarantine the others with a reason.
+
+    A later run judges its logs anew, and stored ones of blocks that have been replaced since are dropped, so
+    that copies may arrive in any order.
+    """
+    path, spark = os.path.join(out, "judged_replays"), cd.spark
+    raw, log = cd.table("replayed_logs"), logs.raw_log(cd.table("replayed_logs")).alias("log")
+    provenance.judged_replays(raw, cd.raw_blocks).select("*", log).write.mode("overwrite").parquet(path)
+    judged, covered = spark.read.parquet(path), _covered(raw, cut)
+    dropped = judged.where("reason is not null").withColumnRenamed("block_number", "height")
+    storage.merge_ranges(dropped, storage.range_path(out, "replay_rejects", cut), ["log"], cut, covered=covered,
+                         keep_old=lambda old: old.join(judged.select("log"), "log", "left_anti"))
+    kept, in_chain = provenance.kept_replays(judged.drop("log")), provenance.chain_hashes(cd.raw_blocks).toDF("height", "block_hash")
+    path = storage.range_path(out, "replayed_logs", cut)
+    storage.merge_ranges(kept, path, EVENT_KEY, cut, prefer=[F.col("tx_hash").desc_nulls_last()], covered=covered,
+                         keep_old=lambda old: old.join(in_chain, ["height", "block_hash"], "left_semi"))
+    return _stored(spark, path, kept).select(*kept.columns)
+
+
 def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
     """Ingest every tracked contract from its own checkpoint.
 

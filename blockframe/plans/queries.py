@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blockframe.functions.checksum import export_hash, to_checksum
-from blockframe.operators import backtest, chain, counts, discovery, markets, pools, rollups
+from blockframe.operators import backtest, chain, counts, discovery, liquidity, markets, pools, provenance, rollups
 from blockframe.plans import ingest
 from blockframe.plans.chaindata import ChainData
 from blockframe.session import run_dir
@@ -207,6 +207,17 @@ def dataset_catalog(spark, root):
     return storage.dataset_catalog(spark, out)
 
 
+def reorg_log_ingest(spark, root):
+    """Replayed logs of blocks that are still in the chain, normalized."""
+    return ingest.replay_job(_cd(spark, root), run_dir(spark, "reorg_log_ingest"))
+
+
+def log_completeness_audit(spark, root):
+    """Missing and surplus logs of every height against its receipts."""
+    cd = _cd(spark, root)
+    return provenance.log_completeness(cd.raw_logs, cd.raw_receipts)
+
+
 # Counts and lookups -----------------------------------------------------------
 
 def topic_counts(spark, root):
@@ -307,6 +318,16 @@ def pair_block_state(spark, root):
     return ingest.pair_state_job(_cd(spark, root), run_dir(spark, "pair_block_state"))
 
 
+def v3_pool_block_state(spark, root):
+    """One state row per V3 pool and height: closing price, tick and active liquidity, and net token flows."""
+    return ingest.pool_state_job(_cd(spark, root), run_dir(spark, "v3_pool_block_state"))
+
+
+def v3_liquidity_profile(spark, root):
+    """Each V3 pool's liquidity over its price range at the end of history."""
+    return liquidity.liquidity_profile(_cd(spark, root).v3_events)
+
+
 def pair_price_index(spark, root):
     return _cd(spark, root).price_index
 

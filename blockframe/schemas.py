@@ -113,6 +113,23 @@ WATCHLIST = _s(
     ("checkpoint", LongType()),
 )
 
+MARKET_WATCHLIST = _s(
+    ("name", StringType()),
+    ("contract", StringType()),
+    ("created", LongType()),
+    ("checkpoint", LongType()),
+)
+
+REPLAYED_LOGS = _s(
+    ("block_hash", StringType()),
+    ("block_number", LongType()),
+    ("log_index", LongType()),
+    ("address", StringType()),
+    ("transaction_hash", StringType()),
+    ("topics", ArrayType(StringType())),
+    ("data", StringType()),
+)
+
 APY_QUOTES = _s(("pt_name", StringType()), ("min_apy", DoubleType()), ("max_apy", DoubleType()))
 
 SCENARIOS = _s(
@@ -135,6 +152,8 @@ TABLES: dict[str, StructType] = {
     "market_info": MARKET_INFO,
     "tokens": TOKENS,
     "watchlist": WATCHLIST,
+    "market_watchlist": MARKET_WATCHLIST,
+    "replayed_logs": REPLAYED_LOGS,
     "apy_quotes": APY_QUOTES,
     "scenarios": SCENARIOS,
 }

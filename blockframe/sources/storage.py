@@ -134,9 +134,12 @@ def merge_ranges(df: DataFrame, path: str, key: Sequence[str], cut: int = DEFAUL
     merge_partitions(df.select("*", range_index(F.col(height_col), cut)), path, key, ["cut_idx"], prefer, keep_old, covered)
 
 
-def write_per_key(df: DataFrame, path: str, key: str = "contract") -> None:
-    """Replace only the ``key`` partitions present in ``df`` (one folder per pair)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_per_key(df: DataFrame, path: str, key: str = "contract", height_col: str = "height", cut: int = DEFAULT_CUT) -> None:
+    """Replace only the ``key`` partitions present in ``df`` (one folder per pair).
+
+    Rows are dealt out by key and height range first, so that a folder gets one file per range.
+    """
+    (df.repartition(key, F.floor(F.col(height_col) / F.lit(cut))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(path))
 
 
