@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.operators import chain, logs, pools
@@ -115,6 +116,11 @@ class ChainData:
     def times(self) -> DataFrame:
         return chain.block_times(self.raw_blocks)
 
+    def timed(self, events: DataFrame) -> DataFrame:
+        """``events`` with the time of their block, as epoch seconds and as a moment; null without a block."""
+        return chain.with_block_time(events, self.times, "left").select(
+            *events.columns, "timestamp", F.timestamp_seconds("timestamp").alias("datetime"))
+
     # Pools
     @cached_property
     def pair_state(self) -> DataFrame:

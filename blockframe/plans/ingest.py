@@ -132,18 +132,24 @@ def replay_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataF
     return _stored(spark, path, kept).select(*kept.columns)
 
 
-def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
-    """Ingest every tracked contract from its own checkpoint.
-
-    Rows go to one folder per (dataset, name), merged with what is there; then
-    each entry's next checkpoint is stored.
-    """
-    spark = cd.spark
-    rows_path = os.path.join(out, "tracked")
-    entries = tracking.watchlist_entries(cd.table("watchlist"), cut)
-    rows = tracking.tracked_events(entries, cd.v2_events, cd.v3_events)
-    storage.merge_partitions(rows, rows_path, ["dataset", "name", "height", "block_index"], ["dataset", "name"],
+def _tracked_job(cd: ChainData, out: str, entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in one folder per (dataset, name), merged with what is there, and then each entry's next checkpoint."""
+    path = os.path.join(out, "tracked")
+    storage.merge_partitions(rows, path, ["dataset", "name", "height", "block_index"], ["dataset", "name"],
                              prefer=[F.col("tx_hash").desc_nulls_last()], keep_old=_not_replaced(cd.raw_logs, False), covered=entries)
-    stored = _stored(spark, rows_path, rows)
+    stored = _stored(cd.spark, path, rows)
     tracking.next_checkpoints(entries, stored).write.mode("overwrite").parquet(os.path.join(out, "_watchlist_checkpoints"))
-    return stored.select("dataset", "name", *tracking.COMMON)
+    return stored.select(*rows.columns)
+
+
+def watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
+    """Ingest every tracked pair and pool from its own checkpoint."""
+    entries = tracking.watchlist_entries(cd.table("watchlist"), cut)
+    return _tracked_job(cd, out, entries, tracking.tracked_events(entries, cd.v2_events, cd.v3_events))
+
+
+def market_watchlist_job(cd: ChainData, out: str, cut: int = storage.DEFAULT_CUT) -> DataFrame:
+    """Ingest every tracked yield market from its own checkpoint."""
+    markets = cd.table("market_watchlist").withColumn("dataset", F.lit("yield_markets"))
+    entries = tracking.watchlist_entries(markets, cut)
+    return _tracked_job(cd, out, entries, tracking.events_of(entries, cd.market_events)).drop("dataset")

@@ -8,6 +8,7 @@ shared checkpoint folder and return the stored table read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from blockframe.functions.checksum import export_hash, to_checksum
 from blockframe.operators import backtest, chain, counts, discovery, liquidity, markets, pools, provenance, rollups
 from blockframe.plans import ingest
+from blockframe.plans.catchup import CatchUp
 from blockframe.plans.chaindata import ChainData
 from blockframe.session import run_dir
 from blockframe.sources import storage
@@ -207,6 +209,21 @@ def dataset_catalog(spark, root):
     return storage.dataset_catalog(spark, out)
 
 
+def catch_up_ingest(spark, root):
+    """Bring a new store up to the middle of the chain, then up to its head, and report what each run stored."""
+    low, high = _cd(spark, root).raw_blocks.agg(F.min("number"), F.max("number")).first()
+    store = CatchUp(spark, root, run_dir(spark, "catch_up_ingest"))
+    heads = [] if low is None else [(low + high) // 2, high + 1]
+    runs = [store.run(head).select(F.lit(i).cast("int").alias("run"), "*") for i, head in enumerate(heads, 1)]
+    empty = spark.createDataFrame([], "run int, dataset string, name string, from_height long, to_height long, rows long")
+    return reduce(DataFrame.union, runs, empty)
+
+
+def market_watchlist_ingest(spark, root):
+    """Events of each tracked yield market from its own checkpoint on."""
+    return ingest.market_watchlist_job(_cd(spark, root), run_dir(spark, "market_watchlist_ingest"))
+
+
 def reorg_log_ingest(spark, root):
     """Replayed logs of blocks that are still in the chain, normalized."""
     return ingest.replay_job(_cd(spark, root), run_dir(spark, "reorg_log_ingest"))

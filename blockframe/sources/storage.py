@@ -65,6 +65,12 @@ def _one_per_key(df: DataFrame, key: Sequence[str], prefer: Sequence[Column]) ->
     return df.withColumn("_keep", F.row_number().over(w)).where("_keep = 1").drop("_keep")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list:
     """Values of a partition column, read from the folder names only."""
     fs, hpath = _fs(spark, path)
@@ -93,7 +99,7 @@ def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_col
                      covered: DataFrame | None = None) -> None:
     """Merge ``df`` into the table at ``path``, which is partitioned by ``partition_cols``.
 
-    The new rows are staged once, so that their plan runs once.  Only the partitions they touch are read, merged with
+    A first run just writes its rows.  Later ones stage them once, so that their plan runs once.  Only the partitions they touch are read, merged with
     them (one row per ``key``, the first by ``prefer``), staged again and swapped in with a dynamic partition overwrite.
     ``keep_old`` may drop stored rows of these partitions that the run supersedes.  ``covered`` lists further
     partitions that the run speaks for although it may have no rows for them; one that ends up without rows
@@ -101,6 +107,10 @@ def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_col
     """
     spark, part = df.sparkSession, list(partition_cols)
     prefer = list(prefer) if prefer else [F.col(c).desc_nulls_last() for c in df.columns if c not in key and c not in part]
+    prefer = prefer or [F.col(c) for c in key]
+    if not path_exists(spark, path):
+        _one_per_key(df, list(key), prefer).write.partitionBy(*part).parquet(path)
+        return
     stage = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging_{uuid.uuid4().hex}")
     df.write.partitionBy(*part).parquet(f"{stage}/new")
     new = spark.read.schema(df.schema).parquet(f"{stage}/new").select(*df.columns)
@@ -108,11 +118,9 @@ def merge_partitions(df: DataFrame, path: str, key: Sequence[str], partition_col
     # as many as there are folders
     touched = [tuple(r) for r in named.distinct().collect()]
     if touched:
-        merged = new
-        if path_exists(spark, path):
-            old = spark.read.schema(df.schema).parquet(path).select(*df.columns).where(_among(part, touched))
-            merged = (keep_old(old) if keep_old else old).unionByName(new)
-        _one_per_key(merged, list(key), prefer or [F.col(c) for c in key]).write.partitionBy(*part).parquet(f"{stage}/merged")
+        old = spark.read.schema(df.schema).parquet(path).select(*df.columns).where(_among(part, touched))
+        merged = (keep_old(old) if keep_old else old).unionByName(new)
+        _one_per_key(merged, list(key), prefer).write.partitionBy(*part).parquet(f"{stage}/merged")
         merged = spark.read.schema(df.schema).parquet(f"{stage}/merged").select(*df.columns)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path)
         named = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -173,9 +181,9 @@ def load_checkpoint(spark: SparkSession, path: str) -> int | None:
 
 # Dataset catalog ------------------------------------------------------------
 
-_RANGE_DIR = r"/([^/]+)_(\d+)/cut_idx=(\d+)/[^/]+\.parquet$"
+_RANGE_DIR = r"/([^/]+)_(\d+)/cut_idx=(?:(\d+)|__HIVE_DEFAULT_PARTITION__)/[^/]+\.parquet$"
 _RANGE_FILE = r"/([^/]+)_(\d+)\.(\d+)\.parquet$"
-_FOLDER_PART = r"/([^/]+?)(?:\.parquet)?/part-[^/]+\.parquet$"
+_FOLDER_PART = r"/([^/=]+?)(?:\.parquet)?(?:/[^/=]+=[^/]*)*/part-[^/]+\.parquet$"
 _PLAIN_FILE = r"/([^/]+)\.parquet$"
 
 
@@ -184,7 +192,7 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
 
     Recognizes range folders (``<name>_<cut>/cut_idx=<i>/``), range files
     (``<name>_<cut>.<i>.parquet``), and folders of part files or single files
-    (``<name>`` or ``<name>.parquet``, no cut or index).  One row per dataset: ``prefix, cut, max, count, paths,
+    (``<name>`` or ``<name>.parquet``, no cut or index), also if partitioned by other columns.  One row per dataset: ``prefix, cut, max, count, paths,
     name``, where ``max`` is the highest range index and ``count`` the number
     of indexed files; ``paths`` are sorted.  Only file listings are read.
     """
@@ -202,7 +210,7 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
     prefix = F.coalesce(part(1), plain)
     staged = p.contains("/_staging_") | p.contains("/_checkpoint")
     rows = files.where(~staged).select(
-        prefix.alias("prefix"), part(2).cast("bigint").alias("cut"), part(3).cast("bigint").alias("idx"), p)
+        prefix.alias("prefix"), part(2).cast("bigint").alias("cut"), F.nullif(part(3), F.lit("")).cast("bigint").alias("idx"), p)
     out = rows.groupBy("prefix", "cut").agg(
         F.max("idx").alias("max"), F.count("idx").cast("bigint").alias("count"),
         F.sort_array(F.collect_list("path")).alias("paths"))
