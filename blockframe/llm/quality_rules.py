@@ -18,11 +18,9 @@ from blockframe.llm.shared import stored, words
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MAX_FALSE_ALARMS = 0.001
 _ROUNDS = 50
-_SHARE_GOOD = 0.9
-#: Shares of bad votes that are expected on good and on bad texts, before any are counted.
-_BAD_VOTES = (0.002, 0.2)
+#: What a few imagined texts say before any is counted: the share of good ones, and of bad votes on good and on bad ones.
+_IMAGINED, _SHARE_GOOD, _BAD_VOTES = 10, 0.9, (0.02, 0.3)
 
 
 def _vote(bad: Column, good: Column) -> Column:
@@ -34,6 +32,8 @@ def default_rules() -> dict[str, Column]:
     return {
         "length": _vote(F.col("n_words") < MIN_WORDS, F.lit(False)),
         "symbols": _vote(F.col("n_symbols") > 0.2 * F.col("n_words"), F.col("n_symbols") <= 0.02 * F.col("n_words")),
+        "symbol_endings": _vote(F.col("n_symbol_endings") > 0.1 * F.col("n_words"), F.col("n_symbol_endings") <= 0.01 * F.col("n_words")),
+        "letters": _vote(F.col("n_letterless") > 0.2 * F.col("n_words"), F.col("n_letterless") <= 0.1 * F.col("n_words")),
         "repeated_windows": _vote(F.col("n_repeat_words") > 0.2 * F.col("n_words"), F.col("n_repeat_words") <= 0.05 * F.col("n_words")),
         "repeated_lines": _vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines"), F.col("n_dup_lines") <= 0.1 * F.col("n_lines")),
         "capitals": _vote(F.col("n_capitals") > 0.5 * F.col("word_chars"), F.col("n_capitals") <= 0.2 * F.col("word_chars")),
@@ -61,7 +61,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (of ``#*$%&|<>``); ``n_lines``
     (with a word) and ``n_dup_lines`` (equal to an earlier one); ``n_repeat_words`` (words in five-word
-    windows that the text has twice or more); ``n_capitals``; ``n_exclamations``.  Null counts as empty.
+    windows that the text has twice or more); ``n_capitals``; ``n_exclamations``; ``n_symbol_endings`` (words that end in
+    a symbol) and ``n_letterless`` (words without a letter).  Null counts as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     frame = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), body.alias("body"), words(F.col(text)).alias("words"),
@@ -76,6 +77,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_symbols": count("[#*$%&|<>]"),
         "n_lines": F.size("lines"), "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": repeated, "n_capitals": count(r"\p{Lu}"), "n_exclamations": count("!"),
+        "n_symbol_endings": count(r"[#*$%&|<>](?!\S)"), "n_letterless": count(r"(?<!\S)[^\p{L}\s]+(?!\S)"),
     }
     return frame.select("row", *[x.cast("long").alias(name) for name, x in measures.items()])
 
@@ -83,26 +85,21 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def learn(counts: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[dict[int, float]]]:
     """The log odds that a text is good, and what each rule's vote adds to them; abstaining adds nothing.
 
-    ``counts`` holds each combination of votes with its number of texts.  The first guess is that a bad
-    vote marks a bad text.  A tenth as many imagined texts as there are real ones, on which rules are
-    mostly right, keep every estimate defined.  No rule is believed to vote against more than
-    ``MAX_FALSE_ALARMS`` of the good texts: else a kind of bad text that only one rule sees, and that is
-    common, would pass for good.
+    ``counts`` holds each combination of votes with its number of texts.  The first guess is that a text
+    with one bad vote is as likely good as bad, and worse with more of them.  From then on each rule's accuracy follows from the
+    texts that all of them together call good or bad.  Ten imagined texts keep every estimate defined.
     """
-    total = sum(n for _, n in counts)
-    imagined = 10 + total / 10
-    good = [0.02 if -1 in votes else 0.98 for votes, _ in counts]
+    good = [1 / (1 + votes.count(-1)) for votes, _ in counts]
     prior, weights = 0.0, []
     for _ in range(_ROUNDS):
         # for good and for bad texts: how many there are, and how many of the rules' votes are bad
         sides = [[n * (g if side else 1 - g) for (_, n), g in zip(counts, good)] for side in (1, 0)]
-        prior = math.log((sum(sides[0]) + imagined * _SHARE_GOOD) / (sum(sides[1]) + imagined * (1 - _SHARE_GOOD)))
+        prior = math.log((sum(sides[0]) + _IMAGINED * _SHARE_GOOD) / (sum(sides[1]) + _IMAGINED * (1 - _SHARE_GOOD)))
         weights = []
         for r in range(len(counts[0][0])):
-            bad = [(sum(n for (votes, _), n in zip(counts, side) if votes[r] == -1) + imagined * expected)
-                   / (sum(n for (votes, _), n in zip(counts, side) if votes[r]) + imagined)
+            bad = [(sum(n for (votes, _), n in zip(counts, side) if votes[r] == -1) + _IMAGINED * expected)
+                   / (sum(n for (votes, _), n in zip(counts, side) if votes[r]) + _IMAGINED)
                    for side, expected in zip(sides, _BAD_VOTES)]
-            bad[0] = min(bad[0], MAX_FALSE_ALARMS)
             weights.append({1: math.log((1 - bad[0]) / (1 - bad[1])), 0: 0.0, -1: math.log(bad[0] / bad[1])})
         odds = [prior + sum(w[v] for w, v in zip(weights, votes)) for votes, _ in counts]
         good = [1 / (1 + math.exp(-max(-500.0, min(500.0, x)))) for x in odds]

@@ -1,10 +1,13 @@
 """Rule measures against plain Python, and both quality filters on texts made up for the test."""
 
+import math
 import random
 import re
 import tempfile
+from collections import Counter
 
 from blockframe.llm import quality_rules, queries, site_quality
+from compare import data_dir
 
 SPACE = " \t\n\v\f\r"
 
@@ -48,6 +51,43 @@ def test_rules_drop_junk_and_keep_prose(spark):
     assert all(r["good"] == r["kept"] for r in got)
 
 
+def test_learned_weights_match_votes_counted_text_by_text():
+    rng = random.Random(13)
+    texts = []
+    for _ in range(3000):  # made-up votes: each rule is right on its own share of good and of bad texts, and abstains on some
+        good = rng.random() < 0.8
+        texts.append((good, tuple(0 if rng.random() < 0.1 else (1 if good else -1) * (1 if rng.random() < right else -1) for right in (0.95, 0.9, 0.85, 0.8, 0.6))))
+    prior, weights = quality_rules.learn(sorted(Counter(votes for _, votes in texts).items()))
+    chance = lambda votes: 1 / (1 + math.exp(-prior - sum(w[v] for w, v in zip(weights, votes))))
+    n_good = sum(chance(votes) for _, votes in texts)
+    assert math.isclose(prior, math.log((n_good + 9) / (len(texts) - n_good + 1)), abs_tol=1e-3)
+    for r, weight in enumerate(weights):
+        share = []
+        for side, expected in ((chance, 0.02), (lambda votes: 1 - chance(votes), 0.3)):
+            cast = [(side(votes), votes[r]) for _, votes in texts if votes[r]]
+            share.append((sum(p for p, v in cast if v == -1) + 10 * expected) / (sum(p for p, _ in cast) + 10))
+        assert math.isclose(weight[-1], math.log(share[0] / share[1]), abs_tol=1e-3)
+        assert math.isclose(weight[1], math.log((1 - share[0]) / (1 - share[1])), abs_tol=1e-3)
+    assert sum((chance(votes) > 0.5) == good for good, votes in texts) > 0.93 * len(texts)
+    assert sorted(weights, key=lambda w: w[-1]) == weights  # the better a rule, the more its bad vote counts
+
+
+def test_rules_on_labelled_documents(spark):
+    root = data_dir("sf0.01")
+    labels = spark.read.parquet(f"{root}/labels.parquet").withColumnRenamed("quality", "good")
+    got = queries.rule_verdicts(spark, root).where("not base_failed").join(labels, "doc_id").select("good", "kept").collect()
+    share = [sum(r["kept"] for r in got if r["good"] == good) / sum(r["good"] == good for r in got) for good in (0, 1)]
+    assert share[0] < 0.1 and share[1] > 0.98
+
+
+def test_one_bad_vote_does_not_reject(spark):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 80)) for i in range(300)] + [(1000 + i, junk(rng, i % 3, 80)) for i in range(60)]
+    rows += [(2000 + i, prose(rng, 60) + " " + "x" * 1500) for i in range(5)]  # one very long word each
+    got = quality_rules.judged(quality_rules.with_measures(spark.createDataFrame(rows, "doc_id int, text string"))).select("row.doc_id", "kept").collect()
+    assert all(r["kept"] == (r["doc_id"] < 1000 or r["doc_id"] >= 2000) for r in got)
+
+
 def test_rules_without_rows_and_on_one_row(spark):
     for rows, kept in (([], []), ([("just a few words",)], [False]), ([(prose(random.Random(1), 50),)], [True])):
         df = spark.createDataFrame(rows, "text string")
