@@ -1,7 +1,8 @@
 """Quality of documents by their text and by the site and section that they come from.
 
 A classifier learns from labelled documents and gives every text its own evidence, by its wording and
-by the kinds of words that it has.  Hosts and paths
+by the kinds of words that it has.  Counts per label first choose the signs that tell most, so that the model stays
+small however many words a corpus has.  Hosts and paths
 get posteriors by empirical Bayes: a host's mean is drawn towards the corpus's mean, and a path's
 towards its host's, the more the fewer documents it has.  How much is learned from the spread between
 hosts.  A document's odds combine its own evidence with those of its path.
@@ -9,34 +10,72 @@ hosts.  A document's odds combine its own evidence with those of its path.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+import re
+import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 
-from blockframe.llm.shared import stored, words
+from blockframe.llm.shared import stored
+from blockframe.session import ship_package
 
-FEATURES = 1 << 18
-_MANY = 1000.0
+#: Signs are told apart by a hash of this many values; the model weighs those that tell good from bad texts best.
+SIGNS, WEIGHED = 1 << 18, 4096
+_RUNS = re.compile(r"[^\W\d_]+|\d+|[\W_]+")
+_MOST_KEPT, _MANY = 500_000, 1000.0
 
 
-def _shapes(text: Column) -> Column:
-    """What kinds of words a text has: runs of capitals, small letters and digits as one sign each."""
-    shape = reduce(lambda x, rule: F.regexp_replace(x, *rule), ((r"\p{Lu}+", "X"), (r"\p{Ll}+", "x"), (r"\p{N}+", "9")),
-                   F.coalesce(text, F.lit("")))
-    all_words = words(text)
-    distinct = F.floor(10 * F.size(F.array_distinct(all_words)) / F.greatest(F.size(all_words), F.lit(1)))
-    size = F.floor(F.log2(F.size(all_words) + F.lit(1)))
-    share = F.transform(F.array_distinct(words(shape)), lambda x: F.concat(F.lit("shape "), F.substring(x, 1, 12)))
-    return F.array_append(F.array_distinct(share), F.concat(F.lit("distinct "), distinct, F.lit(" "), size))
+def _sign(text: str) -> int:
+    return zlib.crc32(text.encode()) % SIGNS
 
 
-def _wording(text: Column) -> Column:
-    """All words of a text in lower case, without punctuation."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+class Signs(dict):
+    """The signs of texts: words in lower case, kinds of words, and size with the share of distinct words.
+
+    The kind of a word writes its runs of capitals, small letters and digits as one character each.  Signs of words
+    are remembered, as texts share most of them.
+    """
+
+    def __missing__(self, word: str) -> frozenset[int]:
+        runs = _RUNS.findall(word)
+        kind = "".join("9" if run[0].isdigit() else run if not run[0].isalpha() else "x" if run.islower() else "X" if run.isupper() else "Xx"
+                       for run in runs)
+        signs = frozenset([_sign(f"kind {kind}"), *(_sign(run.lower()) for run in runs if run[0].isalnum())])
+        if len(word) < 64:
+            self[word] = signs
+        return signs
+
+    def of(self, text: str | None) -> np.ndarray:
+        if len(self) > _MOST_KEPT:
+            self.clear()
+        words = (text or "").split()
+        distinct = set(words)
+        size = _sign(f"size {10 * len(distinct) // max(len(words), 1)} {int(math.log2(len(words) + 1))}")
+        return np.fromiter({size}.union(*map(self.__getitem__, distinct)), np.int32)
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signs = Signs()
+    for batch in batches:
+        found = pa.array([signs.of(text.as_py()) for text in batch["text"]], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([found, batch["label"]], ["signs", "label"])
+
+
+def _scorer(weights: np.ndarray, intercept: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces ``text`` by ``evidence``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = Signs()
+        for batch in batches:
+            odds = np.array([intercept + weights[signs.of(text.as_py())].sum() for text in batch["text"]], np.float64)
+            kept = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(1 / (1 + np.exp(-odds.clip(-500, 500))))], [*kept.schema.names, "evidence"])
+    return run
 
 
 def _odds(p: Column) -> Column:
@@ -44,29 +83,39 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _with_features(frame: DataFrame) -> DataFrame:
-    """``frame`` with a vector ``features`` of the wording and shapes in its column ``text``."""
-    signs = frame.withColumn("signs", F.concat(_wording(F.col("text")), _shapes(F.col("text")))).drop("text")
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="signs", outputCol="features").transform(signs)
+def learned(texts: DataFrame) -> tuple[np.ndarray, float] | None:
+    """A weight per sign and the intercept, from ``text`` and ``label`` (1 good, 0 bad); null without texts of both kinds."""
+    known = stored(texts.select("text", F.col("label").cast("double").alias("label")).mapInArrow(
+        _listed, "signs array<int>, label double"), "site_labelled")
+    n, good = known.agg(F.count("*"), F.sum("label")).first()
+    if not good or good == n:
+        return None
+    # how far the shares of good and of bad texts with a sign lie apart, against what chance would do
+    held, held_good, share = F.count("*"), F.sum("label"), F.count("*") / n
+    apart = F.pow(held_good / good - (held - held_good) / (n - good), F.lit(2)) / F.greatest(share * (1 - share), F.lit(1 / n))
+    telling = known.select(F.explode("signs").alias("sign"), "label").groupBy("sign").agg(apart.alias("apart")).orderBy(
+        F.desc("apart"), "sign").limit(WEIGHED).collect()
+    names = known.select("label", F.transform("signs", lambda x: x.cast("string")).alias("names"))
+    vocabulary = CountVectorizerModel.from_vocabulary([str(r["sign"]) for r in telling], "names", "features")
+    # an absolute penalty leaves most words without weight, so those that bad texts have by chance don't count
+    model = LogisticRegression(regParam=2e-4, elasticNetParam=1.0, standardization=False, maxIter=50).fit(vocabulary.transform(names))
+    weights = np.zeros(SIGNS)
+    weights[[r["sign"] for r in telling]] = model.coefficients.toArray()
+    return weights, model.intercept
 
 
 def _with_evidence(docs: DataFrame, labels: DataFrame, id: str, text: str, host: str, path: list[str]) -> DataFrame:
     """Each row as struct ``row`` with ``evidence``: the probability that its text alone is good."""
+    ship_package(docs.sparkSession)
     site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    frame = _with_features(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), site(host).alias("host"),
-        F.concat_ws("\n", *map(site, path)).alias("path"), F.col(text).alias("text")))
-    labels = labels.filter("label is not null and id is not null").groupBy("id").agg(F.max("label").cast("double").alias("label"))
-    # stored, as training reads them more than once
-    known = stored(_with_features(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(labels, "id")).select(
-        "features", "label"), "site_labelled")
-    model = None
-    if known.agg(F.count_distinct("label")).first()[0] == 2:
-        # an absolute penalty leaves most words without weight, so those that bad texts have by chance don't count
-        model = LogisticRegression(
-            regParam=1e-3, elasticNetParam=1.0, standardization=False, maxIter=30, probabilityCol="chances").fit(known)
-        frame = model.transform(frame).withColumn("evidence", vector_to_array("chances")[1])
-    return (frame if model else frame.withColumn("evidence", F.lit(0.5))).select("row", "host", "path", "evidence")
+    frame = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), site(host).alias("host"),
+                        F.concat_ws("\n", *map(site, path)).alias("path"), F.col(text).alias("text"))
+    labels = labels.filter("label is not null and id is not null").groupBy("id").agg(F.max("label").alias("label"))
+    model = learned(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(labels, "id"))
+    if model is None:
+        return frame.drop("text").withColumn("evidence", F.lit(0.5))
+    # stored, as sites are judged by all of it before the first document can be
+    return stored(frame.mapInArrow(_scorer(*model), frame.drop("text").withColumn("evidence", F.lit(0.5)).schema), "site_evidence")
 
 
 def judged(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
