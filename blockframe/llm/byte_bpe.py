@@ -2,9 +2,9 @@
 
 Of all splits of a byte string into tokens, byte-pair encoding gives the one in which every two
 neighbours would also come out of encoding just these two.  So each beginning of the string has one
-last token, which depends only on the last tokens of a bounded number of shorter beginnings.  Those are
-the transducer's states; its arcs are made when a text first needs them.  Tokens are emitted at the
-end of each piece of the split pattern, which is as far as the transducer looks ahead.
+last token, which depends only on the last tokens of a bounded number of shorter beginnings.  A state holds these for as
+far back as a token that isn't complete yet may begin, and its arcs are made when a text first needs them.  Tokens are
+emitted at the end of each piece of the split pattern, which is as far as the transducer looks ahead.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {i: x for x, i in ranks.items()}
-        self._longest = max(map(len, ranks))
+        self._beginnings = {token[:n] for token in ranks for n in range(len(token))}
         self._edges: tuple[dict, dict] = {}, {}
         self._reset()
 
@@ -81,14 +81,15 @@ class Transducer:
 
     def _arc(self, state: int, byte: int) -> int:
         recent, lasts = self._states[state]
-        recent = (recent + bytes([byte]))[-self._longest:]
+        recent += bytes([byte])
         for n in range(min(len(recent), len(lasts)), 0, -1):
             token = self.ranks.get(recent[-n:])
             if token is not None and self._can_meet(lasts[-n], token):
                 break
         else:
             raise ValueError("the ranks don't form a byte-pair encoding")
-        target = (recent, (*lasts, token)[-self._longest:])
+        open_ = next(n for n in range(len(recent), -1, -1) if recent[len(recent) - n:] in self._beginnings)
+        target = (recent[len(recent) - open_:], (*lasts, token)[-open_ - 1:])
         if target not in self._number:
             self._number[target] = len(self._states)
             self._states.append(target)
