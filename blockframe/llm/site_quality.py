@@ -111,7 +111,8 @@ def _with_evidence(docs: DataFrame, labels: DataFrame, id: str, text: str, host:
     frame = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), site(host).alias("host"),
                         F.concat_ws("\n", *map(site, path)).alias("path"), F.col(text).alias("text"))
     labels = labels.filter("label is not null and id is not null").groupBy("id").agg(F.max("label").alias("label"))
-    model = learned(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(labels, "id"))
+    # labels grow with the documents, so they are never broadcast
+    model = learned(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(labels.hint("merge"), "id"))
     if model is None:
         return frame.drop("text").withColumn("evidence", F.lit(0.5))
     # stored, as sites are judged by all of it before the first document can be
