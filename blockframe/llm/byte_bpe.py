@@ -24,7 +24,7 @@ from blockframe.session import ship_package
 
 _NONE = -1
 _NEVER = 1 << 60
-_MOST_STATES = 200_000
+_MOST_STATES = 100_000
 _BLOCK = 1 << 16
 
 
@@ -34,10 +34,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {i: x for x, i in ranks.items()}
         self._beginnings = {token[:n] for token in ranks for n in range(len(token))}
-        self._edges: tuple[dict, dict] = {}, {}
         self._reset()
 
     def _reset(self) -> None:
+        self._edges: tuple[dict, dict] = {}, {}
         start = (b"", (_NONE,))
         self._states, self._last, self._number, self._arcs = [start], [_NONE], {start: 0}, {}
 

@@ -9,7 +9,7 @@ import regex
 
 #: The split pattern of the GPT-2 family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_KEPT = 400_000
+_MOST_KEPT = 200_000
 
 
 def packed(ids: Iterable[int]) -> bytes:
