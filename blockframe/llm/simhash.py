@@ -2,7 +2,8 @@
 
 Distinct fingerprints are dealt into tiles by the population counts of their four quarters.  Two
 fingerprints within the radius lie in tiles whose counts differ by no more than the radius in all,
-so only such tiles meet; inside them, exclusive-or and bit counts compare every pair exactly.
+so only such tiles meet; inside them, exclusive-or and bit counts compare every pair exactly.  Large
+tiles are cut into blocks, and each pair of blocks is a task's work of its own.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from blockframe.session import ship_package
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _QUARTERS = 4
-_BLOCK = 512
+_MOST_IN_BLOCK = 1 << 17
+_ROWS, _COLUMNS = 512, 1 << 14
 
 
 def _fingerprint(text: str | None, shingle_words: int) -> int:
@@ -70,11 +72,14 @@ def _links(prints: DataFrame, max_distance: int) -> DataFrame:
     tiles = F.array(*[F.struct(_tile([q + d for q, d in zip(quarters, s)]).alias("tile"), F.lit(not any(s)).alias("own"))
                       for s in steps])
 
-    def compare(tile: pa.Table) -> pa.Table:
-        own = tile["own"].to_numpy()
-        prints = tile["fingerprint"].to_numpy().view(np.uint64)
-        prints = np.concatenate([prints[own], prints[~own]])
-        root = list(range(len(prints)))
+    def compare(cell: pa.Table) -> pa.Table:
+        own, left = cell["own"].to_numpy(), cell["left"].to_numpy()
+        prints = cell["fingerprint"].to_numpy().view(np.uint64)[np.lexsort((~own, ~left))]
+        own_left, all_left = int((own & left).sum()), int(left.sum())
+        n, own_right = len(prints), all_left + int((own & ~left).sum())
+        # guests meet each other in the tile that one of them is at home in
+        ranges = [(0, own_left, all_left, n), (own_left, all_left, all_left, own_right)] if all_left < n else [(0, own_left, 0, n)]
+        root = list(range(n))
 
         def find(x: int) -> int:
             while root[x] != x:
@@ -83,17 +88,26 @@ def _links(prints: DataFrame, max_distance: int) -> DataFrame:
             return x
 
         found = []
-        for at in range(0, int(own.sum()), _BLOCK):
-            block = prints[at:min(at + _BLOCK, int(own.sum()))]
-            for i, j in zip(*np.nonzero(np.bitwise_count(block[:, None] ^ prints[None, at:]) <= max_distance)):
-                if i < j and (x := find(at + i)) != (y := find(at + j)):
-                    root[y] = x
-                    found.append((at + i, at + j))
+        for first, last, start, stop in ranges:
+            for i in range(first, last, _ROWS):
+                rows = prints[i:min(i + _ROWS, last), None]
+                for j in range(max(i, start), stop, _COLUMNS):
+                    near = np.bitwise_count(rows ^ prints[None, j:min(j + _COLUMNS, stop)]) <= max_distance
+                    for a, b in zip(*np.nonzero(near)):
+                        if (x := find(i + a)) != (y := find(j + b)):
+                            root[y] = x
+                            found.append((i + a, j + b))
         a, b = np.array(found, int).reshape(-1, 2).T
         return pa.table({"a": prints[a].view(np.int64), "b": prints[b].view(np.int64)})
 
     tiled = prints.select("fingerprint", F.inline(tiles))
-    return tiled.groupBy("tile").applyInArrow(compare, "a long, b long")
+    # population counts of four quarters give at most 21**4 tiles, however many fingerprints there are
+    blocks = tiled.groupBy("tile").agg(F.ceil(F.count("*") / _MOST_IN_BLOCK).alias("blocks"), F.max("own").alias("met"))
+    block = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    cells = tiled.join(F.broadcast(blocks.filter("met")), "tile").select(
+        "tile", "fingerprint", "own", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return cells.select("fingerprint", "own", "tile", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
+                        (F.col("block") <= F.col("other")).alias("left")).groupBy("tile", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

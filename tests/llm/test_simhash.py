@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 import xxhash
 
+from blockframe.llm import simhash
 from blockframe.llm.components import components
 from blockframe.llm.simhash import keep_one, near_duplicates
 
@@ -47,7 +49,9 @@ def made_up_rows():
     return rows + [(90, None), (91, ""), (1, " \n"), (92, "One two"), (93, "one  TWO"), (94, "x"), (None, rows[0][1]), (None, "alone " * 9)]
 
 
-def test_same_as_brute_force(spark):
+@pytest.mark.parametrize("most_in_block", [1 << 17, 3])
+def test_same_as_brute_force(spark, monkeypatch, most_in_block):
+    monkeypatch.setattr(simhash, "_MOST_IN_BLOCK", most_in_block)
     rows = made_up_rows()
     got = {(r[0], r[1]): r[2] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     prints = {i: brute_print(t) for i, t in rows if i is not None}
