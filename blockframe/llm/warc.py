@@ -22,6 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyspark.sql.functions as F
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,16 +70,15 @@ def write(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url",
         folder, compression="gzip", lineSep="\r\n")
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
+def _inflated(source: NativeFile) -> Iterator[bytes]:
     """The content of a gzip file in blocks, whether it has one member or many."""
-    machine, view = zlib.decompressobj(31), memoryview(data)
-    for i in range(0, len(view), _BLOCK):
-        rest = view[i:i + _BLOCK]
+    machine = zlib.decompressobj(31)
+    while rest := source.read(_BLOCK):
         while rest:
-            yield machine.decompress(rest)
-            rest = machine.unused_data
+            yield machine.decompress(rest, _BLOCK)
+            rest = machine.unconsumed_tail
             if machine.eof:
-                machine = zlib.decompressobj(31)
+                rest, machine = machine.unused_data, zlib.decompressobj(31)
 
 
 def _records(blocks: Iterator[bytes]) -> Iterator[bytes]:
@@ -107,12 +107,12 @@ def _archive(path: str) -> str:
 def normalise(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Rewrite every archive of ``source`` into ``folder`` with an index; return ``archive`` and ``records``.
 
-    An archive and its index get their names only when complete, and a repeated task writes the same
+    Archives may be of any size: a task holds one block and one record at a time.  An archive and its index get their names only when complete, and a repeated task writes the same
     bytes again, so lost executors leave nothing half written under these names.  Files that would get the
     same name, such as those of equal names in different folders, raise an error before anything is written.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
     shared = [name for name, n in Counter(map(_archive, files.inputFiles())).items() if n > 1]
     if shared:
         raise ValueError(f"several files would become the archive {min(shared)}")
@@ -120,21 +120,20 @@ def normalise(spark: SparkSession, source: str, folder: str) -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, top = FileSystem.from_uri(folder)
         fs.create_dir(top)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = _archive(path.as_py())
-                draft, offset, index = f"{top}/{name}.{uuid.uuid4().hex}", 0, []
-                with fs.open_output_stream(draft, compression=None) as out:
-                    for record in _records(_inflated(content.as_py())):
-                        member = gzip.compress(record, mtime=0)
-                        out.write(member)
-                        index.append(json.dumps({"archive": name, "offset": offset, "length": len(member)}))
-                        offset += len(member)
-                with fs.open_output_stream(f"{draft}.index", compression=None) as out:
-                    out.write("\n".join(index).encode())
-                fs.move(draft, f"{top}/{name}")
-                fs.move(f"{draft}.index", f"{top}/{name}.jsonl")
-                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(index)], pa.int64())], ["archive", "records"])
+        for path in (x.as_py() for batch in batches for x in batch["path"]):
+            name, records, offset = _archive(path), 0, 0
+            draft = f"{top}/{name}.{uuid.uuid4().hex}"
+            origin, place = FileSystem.from_uri(path)
+            with (origin.open_input_stream(place, compression=None) as source, fs.open_output_stream(draft, compression=None) as out,
+                  fs.open_output_stream(f"{draft}.index", compression=None) as index):
+                for record in _records(_inflated(source)):
+                    member = gzip.compress(record, mtime=0)
+                    out.write(member)
+                    index.write(json.dumps({"archive": name, "offset": offset, "length": len(member)}).encode() + b"\n")
+                    records, offset = records + 1, offset + len(member)
+            fs.move(draft, f"{top}/{name}")
+            fs.move(f"{draft}.index", f"{top}/{name}.jsonl")
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([records], pa.int64())], ["archive", "records"])
 
     return files.mapInArrow(rewrite, "archive string, records long")
 
