@@ -3,7 +3,7 @@
 Documents give whole windows of the largest context size as long as they can.  What is left opens a
 window of the smallest size that holds it, the longest first, and gaps are filled by shorter rests: the
 longest that fits, or else a cut one.  The few tokens over at the end make sequences whose lengths are powers of
-two.  Every task packs its own documents, so nothing is shuffled.
+two.  Every task packs its own documents, so nothing is shuffled; what one batch leaves over goes on to the next.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ CONTEXT_SIZES = (1024, 512, 256, 128)
 STEP_TOKENS = 1 << 16
 
 
-def plan(lengths: list[int], sizes: tuple[int, ...] = CONTEXT_SIZES) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-    """Sequences as (size, [(document, start, length), ...]) that hold every token once, without gaps."""
+def plan(lengths: list[int], sizes: tuple[int, ...] = CONTEXT_SIZES,
+         ended: bool = True) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+    """Sequences as (size, [(document, start, length), ...]) that hold every token once, without gaps.
+
+    Unless the documents have ``ended``, the pieces that fill no sequence are left as one of size 0.
+    """
     largest, rests = max(sizes), []
     for k, n in enumerate(lengths):
         for start in range(0, n - largest + 1, largest):
@@ -48,10 +52,12 @@ def plan(lengths: list[int], sizes: tuple[int, ...] = CONTEXT_SIZES) -> Iterator
                 n = gap
             window.append((k, start, n))
             gap -= n
-        if gap:
+        if not gap:
+            yield size, window
+        elif ended:
             yield from _powers_of_two(window, size - gap)
         else:
-            yield size, window
+            yield 0, window
 
 
 def _powers_of_two(window: list[tuple[int, int, int]], total: int) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
@@ -104,24 +110,35 @@ def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, number = _encoding(tokenizer), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            ids = [encoding.encode_to_numpy(x.as_py() or "").astype("<u4").tobytes() + end for x in batch["text"]]
-            rows, filled, first = [], {}, number
-            for size, window in plan([len(x) // 4 for x in ids], sizes):
-                tokens, group = filled.get(size, (step_tokens, 0))
+        encoding, number, groups = _encoding(tokenizer), TaskContext.get().partitionId() << 40, {}
+        # parts of documents: id, start, tokens of the whole document, token ids
+        held, kind = [], None
+
+        def packed(parts: list[tuple], ended: bool) -> pa.RecordBatch:
+            nonlocal held, number
+            rows, held = [], []
+            for size, window in plan([len(part[3]) // 4 for part in parts], sizes, ended):
+                pieces = [(parts[k][0], parts[k][1] + start, parts[k][2], parts[k][3][4 * start:4 * (start + n)]) for k, start, n in window]
+                if not size:
+                    held = pieces
+                    continue
+                tokens, group = groups.get(size, (step_tokens, 0))
                 if tokens + size > step_tokens:
-                    tokens, group = 0, first + len(rows)
-                filled[size] = (tokens + size, group)
+                    tokens, group = 0, number
+                groups[size] = (tokens + size, group)
                 offset = 0
-                for k, start, n in window:
-                    rows.append((k, start, n, len(ids[k]) // 4, number, offset, size, group, ids[k][4 * start:4 * (start + n)]))
-                    offset += n
+                for doc, start, total, ids in pieces:
+                    rows.append((doc, start, len(ids) // 4, total, number, offset, size, group, ids))
+                    offset += len(ids) // 4
                 number += 1
-            number = max(number, first + len(rows))
-            k, *columns = zip(*rows) if rows else [()] * 9
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(k, pa.int64())), *map(pa.array, columns, kinds)], names)
+            return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows) if rows else [()] * 9, [kind, *kinds])), names)
+
+        for batch in batches:
+            kind = batch["id"].type
+            ids = (encoding.encode_to_numpy(x.as_py() or "").astype("<u4").tobytes() + end for x in batch["text"])
+            yield packed(held + [(doc, 0, len(x) // 4, x) for doc, x in zip(batch["id"].to_pylist(), ids)], False)
+        if held:
+            yield packed(held, True)
 
     kind = frame.schema["id"].dataType.simpleString()
     return frame.mapInArrow(run, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, "

@@ -83,6 +83,26 @@ def test_packed_sequences_hold_every_token_once(spark):
     check_packed(spark, [])
 
 
+def test_batches_of_a_task_are_packed_together(spark):
+    most = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        df = spark.createDataFrame([(i, "a window " * (i % 90)) for i in range(200)], "doc_id int, text string").coalesce(1)
+        rows = packing.pack(df, JSON, step_tokens=2048).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+    sizes = {r["sequence_id"]: (r["context_size"], r["step_group"]) for r in rows}
+    assert sum(size for size, _ in sizes.values()) == sum(r["length"] for r in rows)
+    # only the end of the task leaves sequences below the smallest context size: one for each power of two
+    small = [size for size, _ in sizes.values() if size < min(packing.CONTEXT_SIZES)]
+    assert len(small) == len(set(small))
+    steps = defaultdict(list)
+    for size, group in sizes.values():
+        steps[size, group].append(size)
+    for size in packing.CONTEXT_SIZES:
+        assert sum(sum(held) < 2048 for (s, _), held in steps.items() if s == size) <= 1
+
+
 @given(st.lists(st.integers(0, 5000), max_size=60))
 def test_plan_covers_all_lengths(lengths):
     seen = defaultdict(list)
