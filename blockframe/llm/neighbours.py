@@ -23,6 +23,8 @@ def with_next(df: DataFrame, id: str, columns: dict[str, str]) -> DataFrame:
         place(F.when(F.col(id).isNull(), 0).otherwise(own), 0),
         F.when(F.array_contains(cuts, F.col(id)), place(own + 1, 1)),
         F.when(F.col(id).eqNullSafe(F.lit(most)), place(F.lit(0), 2))))
-    order = Window.partitionBy("_place.range").orderBy("_place.turn", F.col(id).desc_nulls_last(), *columns.values())
-    return df.withColumn("_place", F.explode(places)).select(
-        "*", *[F.lead(source).over(order).alias(name) for name, source in columns.items()]).filter("_place.turn = 0").drop("_place")
+    # longer than any name in the table
+    at = "_" * (1 + max(map(len, df.columns)))
+    order = Window.partitionBy(f"{at}.range").orderBy(f"{at}.turn", F.col(id).desc_nulls_last(), *columns.values())
+    return df.withColumn(at, F.explode(places)).select(
+        "*", *[F.lead(source).over(order).alias(name) for name, source in columns.items()]).filter(F.col(f"{at}.turn") == 0).drop(at)

@@ -26,6 +26,8 @@ def test_next_document(spark):
         got = {r["text"]: r["following"] for r in with_next(df, "doc_id", {"following": "text"}).collect()}
         assert got == (want if len(part) > 1 else {part[0][1]: part[0][1]})
     assert with_next(df.limit(0), "doc_id", {"following": "text"}).count() == 0
+    clashing = df.withColumns({"_place": F.lit("own"), "_": F.lit(1)})
+    assert with_next(clashing, "doc_id", {"following": "text"}).select("_place", "_").distinct().collect() == [("own", 1)]
 
 
 def test_fingerprints(spark):
