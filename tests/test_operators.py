@@ -7,15 +7,17 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyspark.sql.functions as F
 import pytest
+from hypothesis import given, strategies as st
 from pyspark.sql import Window
 
 from blockframe import schemas
 from blockframe.functions import words as W
 from blockframe.functions.checksum import checksum_addresses, keccak256
-from blockframe.operators import chain, layouts as L, logs, markets, pools, scan
+from blockframe.operators import backtest, chain, layouts as L, logs, markets, pools, scan
 
 ZERO_ADDR_TOPIC = "0x" + "0" * 64
 PAIR = "0x" + "ab" * 20
@@ -235,3 +237,14 @@ def test_exact_decimal_text(spark, value):
     from blockframe.functions.bigint import hex_to_decimal_text
     df = spark.createDataFrame([(word(value),)], ["h"])
     assert df.select(hex_to_decimal_text(F.col("h")).alias("d")).first().d == str(value)
+
+
+@given(st.lists(st.tuples(*[st.one_of(st.floats(-9, 9), st.just(math.nan))] * 2), max_size=40), st.floats(-9, 9))
+def test_composed_clamps_match_a_walk(bounds, price):
+    lo, hi = np.array(bounds, float).reshape(-1, 2).T
+    lows, highs = backtest._composed(lo, hi)
+    want = price
+    for i, (a, b) in enumerate(bounds):
+        want = want if math.isnan(a) else max(want, a)
+        want = want if math.isnan(b) else min(want, b)
+        assert np.clip(price, lows[i], highs[i]) == want
