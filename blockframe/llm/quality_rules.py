@@ -13,7 +13,7 @@ import math
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
-from blockframe.llm.shared import stored, words
+from blockframe.llm.shared import stored_while_used, words
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -113,7 +113,7 @@ def judged(measured: DataFrame, rules: dict[str, Column] | None = None) -> DataF
     words in repeated windows, fail outright.  An empty table gives an empty one.  The measures are
     stored once, as the votes of all texts are counted before the first can be judged.
     """
-    measured = stored(measured, "quality_measures")
+    measured = stored_while_used(measured)
     rules = rules or default_rules()
     votes = measured.select(*[v.alias(name) for name, v in rules.items()]).groupBy(*rules).count().collect()
     prior, weights = learn([(tuple(r[:-1]), r[-1]) for r in votes] or [((0,) * len(rules), 0)])

@@ -6,10 +6,12 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blockframe.llm import queries
+from blockframe.llm import quality_rules, queries
+from blockframe.llm.shared import stored
 from test_quality import prose
 
 DOCUMENTS = "doc_id long, text string, source string, lang string, n_chars long"
@@ -39,6 +41,15 @@ def test_pipeline_without_documents(spark):
     assert corpus_pipeline.run(spark, folder_of(spark, [])).count() == 0
 
 
+def test_stored_texts_take_little_room(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string").coalesce(1)
+    files = stored(docs, "texts").inputFiles()
+    assert files and {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(1).compression for f in files} == {"ZSTD"}
+    # measured texts come from a checkpoint, which Spark can remove, and not from files that stay
+    judged = quality_rules.judged(quality_rules.with_measures(docs))
+    assert judged.count() == 2 and not judged.inputFiles()
+
+
 def test_held_out_documents_teach_nothing(spark):
     texts = [(i, f"word{i} shared") for i in range(40)] + [(None, "shared")]
     held = {i for i, _ in texts if i is not None and zlib.crc32(str(i).encode()) % 7 == 2}
