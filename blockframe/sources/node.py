@@ -31,6 +31,7 @@ that takes the options and returns an object with ``call(method, params)`` and
 
 from __future__ import annotations
 
+import gc
 import importlib
 import json
 import time
@@ -38,11 +39,14 @@ import urllib.request
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
+from itertools import accumulate, chain, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StructField, StructType
 
 from blockframe import schemas
 from blockframe.functions.checksum import keccak256
@@ -52,6 +56,9 @@ DEFAULT_PAGE_SIZE = 2_000
 DEFAULT_RANGE_SIZE = 1_000
 DEFAULT_BATCH_SIZE = 100
 
+#: Blocks or receipts handed to Spark at once; a busy block has hundreds of transactions and logs.
+ROWS_AT_ONCE = 100
+
 
 class RpcError(RuntimeError):
     """An error answer of the node (``code`` as the node sent it)."""
@@ -220,6 +227,41 @@ def receipt_row(receipt: dict) -> tuple:
             receipt.get("contractAddress"), logs)
 
 
+def arrow_array(values: Sequence, kind: DataType) -> pa.Array:
+    """Values of one of the raw block tables' types, rows as tuples, as an Arrow array built column by column."""
+    if isinstance(kind, StructType):
+        columns = zip(*values) if values else [()] * len(kind)
+        return pa.StructArray.from_arrays([arrow_array(c, f.dataType) for c, f in zip(columns, kind)], kind.names)
+    if isinstance(kind, ArrayType):
+        ends = list(accumulate((len(v or ()) for v in values), initial=0))
+        starts = [None if v is None else start for v, start in zip(values, ends)]
+        items = arrow_array(list(chain.from_iterable(v for v in values if v)), kind.elementType)
+        return pa.ListArray.from_arrays(pa.array([*starts, ends[-1]], pa.int32()), items)
+    if isinstance(kind, DecimalType):
+        return pa.array(values, pa.decimal128(kind.precision, kind.scale))
+    if isinstance(kind, LongType):
+        return pa.array(values, pa.int64())
+    return pa.array([None if v is None else str(v) for v in values], pa.string())
+
+
+@cache
+def spare_modules() -> None:
+    """Leave what this Python worker has loaded out of later garbage collections.
+
+    Spark collects garbage after every task, which takes longer than reading a short range.
+    """
+    gc.freeze()
+
+
+def block_schema(table: str) -> StructType:
+    """The columns of ``table=blocks``, ``receipts`` or ``blocks_with_receipts``."""
+    if table == "receipts":
+        return schemas.CHAIN_RECEIPTS
+    if table == "blocks_with_receipts":
+        return StructType(schemas.CHAIN_BLOCKS.fields + [StructField("receipts", ArrayType(schemas.CHAIN_RECEIPTS))])
+    return schemas.CHAIN_BLOCKS
+
+
 class NodeBlockReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
@@ -269,7 +311,13 @@ class NodeBlockReader(DataSourceReader):
                 receipts.append(receipt)
         return receipts
 
-    def read(self, partition: HeightRange):
+    def read(self, partition: HeightRange) -> Iterator[pa.RecordBatch]:
+        rows, schema = self._rows(partition), block_schema(self.table)
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(arrow_array(some, schema))
+        spare_modules()
+
+    def _rows(self, partition: HeightRange) -> Iterator[tuple]:
         client = connect(self.options)
         heights = list(range(partition.start, partition.end))
         if self.table == "receipts":
@@ -297,13 +345,7 @@ class NodeBlockSource(DataSource):
         return "node_blocks"
 
     def schema(self):
-        table = self.options.get("table", "blocks")
-        if table == "receipts":
-            return schemas.CHAIN_RECEIPTS
-        if table == "blocks_with_receipts":
-            return StructType(schemas.CHAIN_BLOCKS.fields
-                              + [StructField("receipts", ArrayType(schemas.CHAIN_RECEIPTS))])
-        return schemas.CHAIN_BLOCKS
+        return block_schema(self.options.get("table", "blocks"))
 
     def reader(self, schema):
         return NodeBlockReader(self.options)

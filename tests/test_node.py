@@ -51,3 +51,39 @@ class _Failing:
 
 def test_failed_call_drops_market():
     assert node.describe_market(_Failing(), "0x" + "11" * 20) is None
+
+
+class _Recorded:
+    # Made up for the test: a node with one block of two transactions at every even height.
+    def batch(self, calls):
+        return [self.answer(method, int(params[0], 16)) for method, params in calls]
+
+    def answer(self, method, height):
+        if height % 2:
+            return None
+        if method == "eth_getBlockReceipts":
+            return [{"blockNumber": hex(height), "transactionIndex": "0x1", "effectiveGasPrice": hex(10 ** 37),
+                     "logs": [{"address": "0xa", "topics": ["0x1", "0x2"], "data": "0x"}, {"address": "0xb"}]}]
+        return {"hash": f"0x{height}", "uncles": ["0x5"], "transactions": [
+            {"hash": "0x7", "value": "0x10"},
+            {"hash": "0x8", "accessList": [{"address": "0xc", "storageKeys": ["0x3"]}, {"address": "0xd"}]}]}
+
+
+def test_blocks_are_handed_over_in_bounded_arrow_batches(monkeypatch):
+    monkeypatch.setattr(node, "connect", lambda options: _Recorded())
+    monkeypatch.setattr(node, "spare_modules", lambda: None)  # meant for Python workers, not for this process
+    reader = node.NodeBlockReader({"start": 0, "end": 500, "table": "blocks_with_receipts", "missing": "skip"})
+    batches = list(reader.read(reader.partitions()[0]))
+    assert [b.num_rows for b in batches] == [100, 100, 50]
+    rows = [row for b in batches for row in b.to_pylist()]
+    assert [(r["number"], r["hash"]) for r in rows] == [(h, f"0x{h}") for h in range(0, 500, 2)]
+    last = rows[-1]
+    assert (last["miner"], last["difficulty"], last["uncles"]) == (None, None, ["0x5"])
+    assert [(t["hash"], t["value"], t["access_list"]) for t in last["transactions"]] == [
+        ("0x7", Decimal(16), None),
+        ("0x8", None, [{"address": "0xc", "storage_keys": ["0x3"]}, {"address": "0xd", "storage_keys": []}])]
+    assert last["receipts"] == [{
+        "block_number": 498, "transaction_index": 1, "gas_used": None, "effective_gas_price": Decimal(10 ** 37),
+        "status": None, "contract_address": None,
+        "logs": [{"address": "0xa", "topics": ["0x1", "0x2"], "data": "0x", "transaction_hash": None},
+                 {"address": "0xb", "topics": [], "data": None, "transaction_hash": None}]}]
